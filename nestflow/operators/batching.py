@@ -28,7 +28,7 @@ def _before(key: Column, tie: Column, bound: tuple) -> Column:
     """(key, tie) < bound in (key, tie) order, nulls first."""
     bk, bt = bound
     if bk is None:
-        return F.lit(False)
+        return key.isNull() & (tie < F.lit(bt))
     return key.isNull() | (key < F.lit(bk)) | ((key == F.lit(bk)) & (tie < F.lit(bt)))
 
 
