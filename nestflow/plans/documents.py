@@ -159,9 +159,17 @@ class PostDocuments:
             "country_name",
         )
 
-    def roots(self, require_links: bool = True) -> DataFrame:
-        """(tweet_id, root) for originals; with ``require_links`` only those with a mention and a hashtag."""
-        rows = self.post_rows().where(F.col("parent_id").isNull())
+    def roots(self, require_links: bool = True, among: DataFrame | None = None) -> DataFrame:
+        """(tweet_id, root) for originals; with ``require_links`` only those with a mention and a hashtag.
+
+        ``among`` (one column of ids) limits the build to those originals, for
+        incremental runs that only need the parents of a few posts.
+        """
+        posts = self.tables["tweets"].where(F.col("parent_id").isNull())
+        if among is not None:
+            wanted = among.select(F.col(among.columns[0]).alias("_wanted"))
+            posts = posts.join(wanted, posts["id"] == wanted["_wanted"], "left_semi")
+        rows = self.post_rows(posts)
         if require_links:
             rows = rows.where(F.col("mentions").isNotNull() & F.col("hashtags").isNotNull())
         return rows.select("tweet_id", nest_columns([(f, f) for f in ROOT_FIELDS]).alias("root"))
@@ -179,7 +187,12 @@ class PostDocuments:
         ``roots`` may supply an already written (tweet_id, root) table.
         """
         rows = self.post_rows(tweets)
-        parents = self.roots(require_links) if roots is None else roots
+        if roots is not None:
+            parents = roots
+        elif tweets is not None:
+            parents = self.roots(require_links, among=tweets.select("parent_id").where(F.col("parent_id").isNotNull()))
+        else:
+            parents = self.roots(require_links)
         with_parent = embed_parent(rows, parents, "parent_id", "tweet_id", "root", "parent", spread_col="tweet_id")
         return with_parent.select(
             "tweet_id", "happended_at_ts", nest_columns([(f, f) for f in DOCUMENT_FIELDS]).alias("doc")
