@@ -20,6 +20,7 @@ from __future__ import annotations
 import os
 import sys
 import urllib.error
+import urllib.parse
 import urllib.request
 from collections.abc import Iterator
 
@@ -64,6 +65,21 @@ def created_response(payload: str) -> tuple[int, str]:
     return 200, '{"took":1,"errors":false,"items":[' + items + "]}"
 
 
+def local_folder(folder: str) -> str:
+    """A POSIX path for ``folder``, which may be a plain path or a ``file:`` URI.
+
+    Python code on the executors writes with ordinary file calls, so other
+    schemes (``hdfs:``, ``s3a:``, ...) are refused; on a cluster, use a path on a
+    file system that every executor mounts.
+    """
+    parsed = urllib.parse.urlparse(folder)
+    if parsed.scheme == "file":
+        return urllib.parse.unquote(parsed.path)
+    if parsed.scheme and len(parsed.scheme) > 1:
+        raise ValueError(f"FolderTransport needs a mounted path or a file: URI, got {folder!r}")
+    return folder
+
+
 class FolderTransport:
     """Writes each payload to ``<folder>/batch-<id>.ndjson`` and answers with a canned response.
 
@@ -74,7 +90,7 @@ class FolderTransport:
     """
 
     def __init__(self, folder: str, responder=None):
-        self.folder = folder
+        self.folder = local_folder(folder)
         self.responder = responder
 
     def send(self, batch_id: int, payload: str) -> tuple[int | None, str | None]:

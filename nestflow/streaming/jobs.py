@@ -181,19 +181,21 @@ def stream_queue_export(spark: SparkSession, source_dir: str, transport=None) ->
 
     Each micro-batch packs its documents by the queue numbering (batch b holds
     ids 1000*b + 1 .. 1000*b + 1000), sends every request once through
-    ``transport`` (by default a folder transport), stores the responses and the
-    failed items under its batch id, and stops the stream at a bad response.
+    ``transport`` (by default a folder transport with one folder per
+    micro-batch, since documents of one id range may arrive in two
+    micro-batches), stores the responses and the failed items under its batch
+    id, and stops the stream at a bad response.
     Returns epoch, batch_id, n_docs, status and class of every stored response.
     """
     base = stream_location(spark, "queue_export", source_dir)
-    transport = transport or FolderTransport(f"{base}/outbox")
     queue = stream_table(spark, source_dir, "doc_queue", QUEUE_SCHEMA)
 
     def apply(batch: DataFrame, epoch: int) -> None:
         if batch.limit(1).count() == 0:
             return
         requests = B.bulk_batches(batch.select("id", "jsn"), "id", "jsn", EXPORT_INDEX, BATCH_SIZE, first_id=1)
-        responses = send_bulk(requests, transport, f"{base}/responses/epoch={epoch}")
+        sender = transport or FolderTransport(f"{base}/outbox/epoch={epoch}")
+        responses = send_bulk(requests, sender, f"{base}/responses/epoch={epoch}")
         classified = R.classify_responses(responses.withColumn("sent_at", F.col("received_at")))
         failed = R.item_errors(R.failed_items(classified))
         failed.drop("error_value").write.mode("overwrite").parquet(f"{base}/rejects/epoch={epoch}")
