@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
@@ -32,7 +33,7 @@ def is_strict_json_text(text: str) -> bool:
     return True
 
 
-@pandas_udf("boolean")
+@pandas_udf(T.BooleanType())
 def _valid_json(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: None if t is None else is_strict_json_text(t)).astype("boolean")
 

@@ -51,3 +51,21 @@ def point_locations(spark: SparkSession, source_dir: str) -> DataFrame:
     """tweet_id, lon and lat of the posts located by a two-dimensional point."""
     located = located_posts(spark, source_dir).select("tweet_id", point_coordinates("location").alias("p"))
     return located.where(F.col("p").isNotNull()).select("tweet_id", "p.lon", "p.lat")
+
+
+# Reference SQL (DuckDB) for the text cleanup: trim double quotes from both
+# ends, then replace the two characters backslash, n with a space.  DuckDB
+# string literals take a backslash as it is.
+
+NORMALIZE_ACCOUNT_TEXT_SQL = r"""
+SELECT id,
+       replace(trim(screen_name, '"'), '\n', ' ') AS screen_name,
+       replace(trim(name, '"'), '\n', ' ') AS name,
+       replace(trim(description, '"'), '\n', ' ') AS description
+FROM accounts
+"""
+
+NORMALIZE_TWEET_CONTENT_SQL = r"""
+SELECT id AS tweet_id, replace(trim(content, '"'), '\n', ' ') AS content
+FROM tweets
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nestflow.operators import responses as R
+from nestflow.plans.response_jobs import CLASSIFIED_RESPONSES_CTE, FAILED_ITEMS_CTE
 from nestflow.sources.tables import read_queue, read_responses
 
 LOG_BATCH_SIZE = 1000
@@ -129,3 +130,102 @@ def failed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     failed = R.item_errors(R.failed_items(R.classify_responses(read_responses(spark, source_dir))))
     joined = failed.join(docs, ["batch_id", "item_pos"], "left")
     return joined.select("batch_id", "sent_at", "item_pos", "status", "error_type", "id")
+
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the reconciliation jobs return; the tests compare each job with it.
+
+_QUEUE_BATCHES_CTE = """
+docs AS (
+    SELECT id, CAST((id - 1) // 1000 AS BIGINT) AS batch_id,
+           CAST(row_number() OVER (PARTITION BY (id - 1) // 1000 ORDER BY id) - 1 AS INTEGER) AS item_pos
+    FROM doc_queue WHERE jsn IS NOT NULL
+),
+batches AS (SELECT batch_id, count(*) AS n_docs FROM docs GROUP BY batch_id)"""
+
+_LOG_ITEMS_CTE = """
+log_items AS (
+    SELECT batch_id, item_pos,
+           TRY_CAST(coalesce(item -> 'create', item -> 'index', item -> 'update', item -> 'delete') ->> 'status'
+                    AS INTEGER) AS status
+    FROM (
+        SELECT batch_id, CAST(generate_subscripts(arr, 1) - 1 AS INTEGER) AS item_pos, unnest(arr) AS item
+        FROM (SELECT batch_id, json_extract(content, '$.items[*]') AS arr FROM bulk_responses WHERE status = 200)
+    )
+)"""
+
+EXPORT_RESUME_SQL = (
+    "WITH"
+    + _QUEUE_BATCHES_CTE
+    + ","
+    + CLASSIFIED_RESPONSES_CTE
+    + """,
+per_batch AS (
+    SELECT batch_id, max(CASE WHEN class = 'ok' THEN 1 ELSE 0 END) AS delivered,
+           max(CASE WHEN status = 200 THEN 1 ELSE 0 END) AS any_200
+    FROM classified GROUP BY batch_id
+)
+SELECT b.batch_id, b.n_docs,
+       CASE WHEN p.batch_id IS NULL THEN 'never_sent' WHEN p.any_200 = 1 THEN 'item_errors' ELSE 'bad_response' END
+           AS reason
+FROM batches b LEFT JOIN per_batch p ON p.batch_id = b.batch_id
+WHERE coalesce(p.delivered, 0) = 0
+"""
+)
+
+DELIVERY_RECONCILIATION_SQL = (
+    "WITH"
+    + _QUEUE_BATCHES_CTE
+    + ","
+    + _LOG_ITEMS_CTE
+    + """,
+responses AS (SELECT batch_id, count(*) AS n_responses FROM bulk_responses GROUP BY batch_id),
+item_counts AS (
+    SELECT batch_id, count(*) FILTER (WHERE status IN (200, 201)) AS n_ok,
+           count(*) FILTER (WHERE status NOT IN (200, 201)) AS n_failed
+    FROM log_items GROUP BY batch_id
+)
+SELECT b.batch_id, b.n_docs, coalesce(r.n_responses, 0) AS n_responses, coalesce(i.n_ok, 0) AS n_items_ok,
+       coalesce(i.n_failed, 0) AS n_items_failed
+FROM batches b
+LEFT JOIN responses r ON r.batch_id = b.batch_id
+LEFT JOIN item_counts i ON i.batch_id = b.batch_id
+"""
+)
+
+RESEND_DOCUMENTS_SQL = (
+    "WITH"
+    + _QUEUE_BATCHES_CTE
+    + ","
+    + _LOG_ITEMS_CTE
+    + """,
+outcomes AS (
+    SELECT batch_id, item_pos, max(CASE WHEN status IN (200, 201) THEN 1 ELSE 0 END) AS delivered,
+           max(status) AS max_status
+    FROM log_items GROUP BY batch_id, item_pos
+),
+answered AS (
+    SELECT batch_id, max(CASE WHEN status = 200 THEN 1 ELSE 0 END) AS any_200 FROM bulk_responses GROUP BY batch_id
+)
+SELECT d.id, d.batch_id,
+       CASE WHEN a.batch_id IS NULL THEN 'never_sent' WHEN a.any_200 = 0 THEN 'bad_response' ELSE 'item_failed' END
+           AS reason,
+       CASE WHEN a.any_200 = 1 THEN o.max_status END AS status
+FROM docs d
+LEFT JOIN answered a ON a.batch_id = d.batch_id
+LEFT JOIN outcomes o ON o.batch_id = d.batch_id AND o.item_pos = d.item_pos
+WHERE coalesce(o.delivered, 0) = 0
+"""
+)
+
+FAILED_DOCUMENTS_SQL = (
+    "WITH"
+    + FAILED_ITEMS_CTE
+    + ","
+    + _QUEUE_BATCHES_CTE
+    + """
+SELECT f.batch_id, f.sent_at, f.item_pos, f.status, f.error_value ->> 'type' AS error_type, d.id
+FROM failed f LEFT JOIN docs d ON d.batch_id = f.batch_id AND d.item_pos = f.item_pos
+"""
+)

@@ -250,3 +250,74 @@ def thread_roots(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every distinct post id, the original at the top of its repost thread and the hops to it."""
     tweets = read_declared(spark, source_dir, "tweets", SOURCE_SCHEMAS["tweets"])
     return follow_threads(tweets.select("id", "parent_id"), "id", "parent_id")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the checks return; the tests compare each job with it.
+
+ACCOUNT_KEY_VIOLATIONS_SQL = """
+SELECT id, count(*) AS n_rows FROM accounts GROUP BY id HAVING id IS NULL OR count(*) > 1
+"""
+
+
+def _key_violations_sql(table: str) -> str:
+    return f"""
+    SELECT '{table}' AS table_name, CAST(id AS VARCHAR) AS key_value, sum(copies)::BIGINT AS n_rows,
+           count(*) AS n_distinct_rows
+    FROM (SELECT *, count(*) AS copies FROM {table} GROUP BY ALL)
+    GROUP BY id
+    HAVING id IS NULL OR sum(copies) > 1"""
+
+
+SOURCE_KEY_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    _key_violations_sql(t) for t in ["tweets", "accounts", "hashtags", "countries", "doc_queue"]
+)
+
+
+def _reference_sql(ref: str, table: str, col: str, target: str) -> str:
+    return f"""
+    SELECT '{ref}' AS ref, count(*) AS n_rows,
+           count(*) FILTER (WHERE s.{col} IS NULL) AS n_null,
+           count(*) FILTER (WHERE s.{col} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {target} t WHERE t.id = s.{col}))
+               AS n_dangling
+    FROM {table} s"""
+
+
+DANGLING_REFERENCES_SQL = "\nUNION ALL\n".join(
+    [
+        _reference_sql("tweets.author_id", "tweets", "author_id", "accounts"),
+        _reference_sql("tweets.country_id", "tweets", "country_id", "countries"),
+        _reference_sql("tweets.parent_id", "tweets", "parent_id", "tweets"),
+        _reference_sql("tweet_mentions.tweet_id", "tweet_mentions", "tweet_id", "tweets"),
+        _reference_sql("tweet_hashtags.tweet_id", "tweet_hashtags", "tweet_id", "tweets"),
+        _reference_sql("tweet_mentions.account_id", "tweet_mentions", "account_id", "accounts"),
+        _reference_sql("tweet_hashtags.hashtag_id", "tweet_hashtags", "hashtag_id", "hashtags"),
+    ]
+)
+
+TOP_PARENT_TWEETS_SQL = """
+WITH counts AS (
+    SELECT parent_id, count(*) AS n_reposts FROM tweets WHERE parent_id IS NOT NULL GROUP BY parent_id
+)
+SELECT CAST(row_number() OVER (ORDER BY n_reposts DESC, parent_id) AS INTEGER) AS rank, parent_id, n_reposts,
+       EXISTS (SELECT 1 FROM tweets t WHERE t.id = counts.parent_id) AS parent_exists
+FROM counts
+ORDER BY n_reposts DESC, parent_id
+LIMIT 10
+"""
+
+PARENT_STATUS_SQL = """
+WITH mentioned AS (SELECT tm.tweet_id FROM tweet_mentions tm JOIN accounts a ON tm.account_id = a.id),
+tagged AS (SELECT th.tweet_id FROM tweet_hashtags th JOIN hashtags h ON th.hashtag_id = h.id),
+eligible AS (
+    SELECT DISTINCT id FROM tweets
+    WHERE parent_id IS NULL AND id IN (SELECT tweet_id FROM mentioned) AND id IN (SELECT tweet_id FROM tagged)
+)
+SELECT t.id AS tweet_id, t.parent_id,
+       CASE WHEN t.parent_id IN (SELECT id FROM eligible) THEN 'embedded'
+            WHEN EXISTS (SELECT 1 FROM tweets p WHERE p.id = t.parent_id AND p.parent_id IS NULL) THEN 'ineligible_root'
+            WHEN EXISTS (SELECT 1 FROM tweets p WHERE p.id = t.parent_id) THEN 'not_root'
+            ELSE 'dangling' END AS status
+FROM tweets t
+WHERE t.parent_id IS NOT NULL
+"""

@@ -70,3 +70,46 @@ def invalid_queue_documents(spark: SparkSession, source_dir: str, quarantine_pat
     """Write the queue documents that would break a bulk request to a quarantine table."""
     bad = invalid_documents(read_queue(spark, source_dir))
     return refresh_table(bad, quarantine_path or table_path(spark, QUARANTINE_TABLE))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the queue jobs return; the tests compare each job with it.
+
+ID_BOUNDS_SQL = "SELECT min(id) AS min_id, max(id) AS max_id, count(*) AS n_rows FROM doc_queue"
+
+BULK_RECORDS_SQL = """
+SELECT id, '{ "create": { "_index": "tweets_raw" } }' || chr(10) || jsn || chr(10) AS record
+FROM doc_queue
+WHERE jsn IS NOT NULL
+"""
+
+QUEUE_BULK_BATCHES_SQL = """
+WITH bounds AS (SELECT min(id) AS m FROM doc_queue),
+records AS (
+    SELECT CAST((q.id - bounds.m) // 1000 AS BIGINT) AS batch_id, q.id,
+           '{ "create": { "_index": "tweets_raw" } }' || chr(10) || q.jsn || chr(10) AS record
+    FROM doc_queue q, bounds
+    WHERE q.jsn IS NOT NULL
+)
+SELECT batch_id, count(*) AS n_docs, min(id) AS first_id, max(id) AS last_id,
+       string_agg(record, '' ORDER BY id) AS payload
+FROM records
+GROUP BY batch_id
+"""
+
+BATCH_MANIFEST_SQL = """
+WITH bounds AS (SELECT min(id) AS m, max(id) AS mx FROM doc_queue),
+numbered AS (SELECT CAST((q.id - bounds.m) // 1000 AS BIGINT) AS batch_id, bounds.m, bounds.mx FROM doc_queue q, bounds)
+SELECT batch_id, m + 1000 * batch_id AS range_start, least(m + 1000 * batch_id + 999, mx) AS range_end,
+       mx AS max_id, count(*) AS n_rows
+FROM numbered
+GROUP BY batch_id, m, mx
+"""
+
+KEYSET_PAGE_SQL = """
+SELECT id, jsn
+FROM doc_queue
+WHERE id >= (SELECT (min(id) + max(id)) // 2 FROM doc_queue)
+ORDER BY id
+LIMIT 1000
+"""

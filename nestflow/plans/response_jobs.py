@@ -104,3 +104,78 @@ def already_delivered_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per batch, the failed items refused as conflicts (status 409)."""
     failed = R.failed_items(classified_log(spark, source_dir))
     return failed.where(F.col("status") == 409).groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_conflicts"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the response jobs return; the tests compare each job with it.  Bodies
+# are read only for status 200; an item is read under the first of create,
+# index, update and delete that it holds.
+
+CLASSIFIED_RESPONSES_CTE = """
+classified AS (
+    SELECT *,
+           CASE WHEN status IS DISTINCT FROM 200 THEN 'bad_response'
+                WHEN CAST(json_extract(CASE WHEN status = 200 THEN content END, '$.errors') AS VARCHAR) = 'true'
+                    THEN 'item_errors'
+                ELSE 'ok' END AS class
+    FROM bulk_responses
+)"""
+
+FAILED_ITEMS_CTE = CLASSIFIED_RESPONSES_CTE + """,
+items AS (
+    SELECT batch_id, sent_at, CAST(generate_subscripts(arr, 1) - 1 AS INTEGER) AS item_pos, unnest(arr) AS item
+    FROM (SELECT batch_id, sent_at, json_extract(content, '$.items[*]') AS arr
+          FROM classified WHERE class = 'item_errors')
+),
+acted AS (
+    SELECT batch_id, sent_at, item_pos,
+           CASE WHEN (item -> 'create') IS NOT NULL THEN 'create'
+                WHEN (item -> 'index') IS NOT NULL THEN 'index'
+                WHEN (item -> 'update') IS NOT NULL THEN 'update'
+                WHEN (item -> 'delete') IS NOT NULL THEN 'delete' END AS action,
+           coalesce(item -> 'create', item -> 'index', item -> 'update', item -> 'delete') AS obj
+    FROM items
+),
+failed AS (
+    SELECT batch_id, sent_at, item_pos, action, TRY_CAST(obj ->> 'status' AS INTEGER) AS status,
+           obj -> 'error' AS error_value
+    FROM acted
+    WHERE TRY_CAST(obj ->> 'status' AS INTEGER) IS DISTINCT FROM 201 AND TRY_CAST(obj ->> 'status' AS INTEGER) IS NOT NULL
+)"""
+
+CLASSIFY_RESPONSES_SQL = "WITH" + CLASSIFIED_RESPONSES_CTE + """
+SELECT batch_id, sent_at, status, class FROM classified
+"""
+
+ITEM_ERRORS_SQL = "WITH" + FAILED_ITEMS_CTE + """
+SELECT batch_id, sent_at, item_pos, status, error_value ->> 'type' AS error_type, error_value ->> 'reason' AS error_reason
+FROM failed
+"""
+
+FIRST_BAD_RESPONSE_SQL = "WITH" + CLASSIFIED_RESPONSES_CTE + """
+SELECT batch_id, sent_at, status, content FROM classified WHERE class = 'bad_response'
+ORDER BY batch_id, sent_at LIMIT 1
+"""
+
+RESPONSE_CLASS_COUNTS_SQL = "WITH" + FAILED_ITEMS_CTE + """
+SELECT c.class, count(r.batch_id) AS n_responses, count(DISTINCT r.batch_id) AS n_batches,
+       CASE WHEN c.class = 'item_errors' THEN (SELECT count(*) FROM failed) ELSE 0 END AS n_failed_items
+FROM (VALUES ('ok'), ('item_errors'), ('bad_response')) AS c(class)
+LEFT JOIN classified r ON r.class = c.class
+GROUP BY c.class
+"""
+
+BULK_ERROR_SUMMARY_SQL = "WITH" + FAILED_ITEMS_CTE + """
+SELECT action, status, error_value ->> 'type' AS error_type, count(*) AS n_items, count(DISTINCT batch_id) AS n_batches
+FROM failed
+GROUP BY ALL
+"""
+
+DUPLICATE_DELIVERIES_SQL = """
+SELECT batch_id, count(*) AS n_deliveries, min(sent_at) AS first_sent, max(sent_at) AS last_sent
+FROM bulk_responses WHERE status = 200 GROUP BY batch_id HAVING count(*) >= 2
+"""
+
+ALREADY_DELIVERED_ITEMS_SQL = "WITH" + FAILED_ITEMS_CTE + """
+SELECT batch_id, count(*) AS n_conflicts FROM failed WHERE status = 409 GROUP BY batch_id
+"""
