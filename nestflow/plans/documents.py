@@ -91,6 +91,18 @@ def hashtag_arrays(tweet_hashtags: DataFrame, hashtags: DataFrame) -> DataFrame:
     return collect_distinct_values(resolved, "tweet_id", "value", "hashtags")
 
 
+def roots_of(rows: DataFrame, require_links: bool = True) -> DataFrame:
+    """(tweet_id, root) of the original posts among enriched post rows.
+
+    With ``require_links`` only originals with at least one resolvable mention
+    and one resolvable hashtag are kept; these are the only embeddable parents.
+    """
+    originals = rows.where(F.col("parent_id").isNull())
+    if require_links:
+        originals = originals.where(F.col("mentions").isNotNull() & F.col("hashtags").isNotNull())
+    return originals.select("tweet_id", nest_columns([(f, f) for f in ROOT_FIELDS]).alias("root"))
+
+
 @dataclass
 class PostDocuments:
     """Builds the document tables from the six source DataFrames.
@@ -169,10 +181,7 @@ class PostDocuments:
         if among is not None:
             wanted = among.select(F.col(among.columns[0]).alias("_wanted"))
             posts = posts.join(wanted, posts["id"] == wanted["_wanted"], "left_semi")
-        rows = self.post_rows(posts)
-        if require_links:
-            rows = rows.where(F.col("mentions").isNotNull() & F.col("hashtags").isNotNull())
-        return rows.select("tweet_id", nest_columns([(f, f) for f in ROOT_FIELDS]).alias("root"))
+        return roots_of(self.post_rows(posts), require_links)
 
     @cached_property
     def root_documents(self) -> DataFrame:
@@ -192,7 +201,9 @@ class PostDocuments:
         elif tweets is not None:
             parents = self.roots(require_links, among=tweets.select("parent_id").where(F.col("parent_id").isNotNull()))
         else:
-            parents = self.roots(require_links)
+            # Over the whole table the roots are a filter of the same enriched rows,
+            # so the link aggregates and lookups are planned once.
+            parents = roots_of(rows, require_links)
         with_parent = embed_parent(rows, parents, "parent_id", "tweet_id", "root", "parent", spread_col="tweet_id")
         return with_parent.select(
             "tweet_id", "happended_at_ts", nest_columns([(f, f) for f in DOCUMENT_FIELDS]).alias("doc")
