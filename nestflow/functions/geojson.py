@@ -31,9 +31,12 @@ GEOJSON_TYPES = {
 
 DECIMALS = 9
 
-_RING_SEPARATOR = r"\)\s*,\s*\("
-_POLYGON_SEPARATOR = r"\)\s*\)\s*,\s*\(\s*\("
-_MEMBER_SEPARATOR = r",\s*(?=[A-Za-z])"
+# Separators put in place of ")),((" between polygons, "),(" between rings and
+# "," followed by a keyword between collection members.  Splitting on one plain
+# character needs no regular expression per value.
+_POLYGON_SEP = "#"
+_RING_SEP = ";"
+_MEMBER_SEP = "~"
 
 
 def _c(col: Column | str) -> Column:
@@ -46,30 +49,41 @@ def _keyword(wkt: Column) -> Column:
 
 
 def _body(wkt: Column) -> Column:
-    """Everything from the first opening parenthesis to the last closing one."""
-    return F.regexp_extract(wkt, r"(?s)(\(.*\))", 1)
+    """From the first opening parenthesis to the last closing one, white space normalised.
 
-
-def _strip_parens(t: Column) -> Column:
-    return F.regexp_replace(t, r"^[\s(]+|[\s)]+$", "")
+    Runs of white space become one space, and none is left next to a
+    parenthesis or a comma: ``( (0  0 , 1 1) )`` becomes ``((0 0,1 1))``.
+    """
+    body = F.regexp_extract(wkt, r"(?s)(\(.*\))", 1)
+    return F.regexp_replace(F.regexp_replace(body, r"\s+", " "), r" ?([(),]) ?", "$1")
 
 
 def _position(t: Column) -> Column:
-    numbers = F.split(F.trim(t), r"\s+")
-    return F.transform(numbers, lambda n: F.round(n.try_cast("double"), DECIMALS))
+    """``x y`` or ``x y z`` (no parentheses) as an array of rounded doubles."""
+    return F.transform(F.split(t, " "), lambda n: F.round(n.try_cast("double"), DECIMALS))
 
 
 def _position_list(t: Column) -> Column:
-    flat = F.regexp_replace(t, r"[()]", "")
-    return F.transform(F.split(F.trim(flat), r"\s*,\s*"), _position)
+    """Positions separated by commas; parentheses around single positions are dropped."""
+    return F.transform(F.split(F.translate(t, "()", ""), ","), _position)
 
 
 def _ring_list(t: Column) -> Column:
-    return F.transform(F.split(_strip_parens(t), _RING_SEPARATOR), _position_list)
+    """``((ring),(ring))``: a list of position lists."""
+    inner = F.regexp_replace(t, r"^\(\(|\)\)$", "")
+    return F.transform(F.split(F.replace(inner, F.lit("),("), F.lit(_RING_SEP)), _RING_SEP), _position_list)
 
 
 def _polygon_list(t: Column) -> Column:
-    return F.transform(F.split(_strip_parens(t), _POLYGON_SEPARATOR), _ring_list)
+    """``(((ring),(ring)),((ring)))``: a list of ring lists."""
+    inner = F.regexp_replace(t, r"^\(\(\(|\)\)\)$", "")
+    polygons = F.split(F.replace(inner, F.lit(")),(("), F.lit(_POLYGON_SEP)), _POLYGON_SEP)
+    return F.transform(polygons, lambda p: _ring_list(F.concat(F.lit("(("), p, F.lit("))"))))
+
+
+def _type_name(kw: Column) -> Column:
+    names = F.create_map(*[F.lit(x) for pair in GEOJSON_TYPES.items() for x in pair])
+    return F.element_at(names, kw)
 
 
 def _simple_geojson_text(wkt: Column) -> Column:
@@ -78,17 +92,18 @@ def _simple_geojson_text(wkt: Column) -> Column:
     body = _body(wkt)
     coordinates = (
         F.when(body == "", F.lit("[]"))
-        .when(kw == "POINT", F.to_json(_position(_strip_parens(body))))
-        .when(kw.isin("LINESTRING", "MULTIPOINT"), F.to_json(_position_list(_strip_parens(body))))
+        .when(kw == "POINT", F.to_json(_position(F.translate(body, "()", ""))))
+        .when(kw.isin("LINESTRING", "MULTIPOINT"), F.to_json(_position_list(body)))
         .when(kw.isin("POLYGON", "MULTILINESTRING"), F.to_json(_ring_list(body)))
         .when(kw == "MULTIPOLYGON", F.to_json(_polygon_list(body)))
     )
-    return F.concat(F.lit('{"type":"'), geojson_type(wkt), F.lit('","coordinates":'), coordinates, F.lit("}"))
+    return F.concat(F.lit('{"type":"'), _type_name(kw), F.lit('","coordinates":'), coordinates, F.lit("}"))
 
 
 def _collection_geojson_text(wkt: Column) -> Column:
     inner = F.regexp_extract(wkt, r"(?s)^[^(]*\(\s*(.*?)\s*\)\s*$", 1)
-    members = F.filter(F.split(inner, _MEMBER_SEPARATOR), lambda m: F.trim(m) != "")
+    marked = F.regexp_replace(inner, r",\s*(?=[A-Za-z])", _MEMBER_SEP)
+    members = F.filter(F.split(marked, _MEMBER_SEP), lambda m: F.trim(m) != "")
     geometries = F.transform(members, _simple_geojson_text)
     return F.concat(
         F.lit('{"type":"GeometryCollection","geometries":['), F.array_join(geometries, ","), F.lit("]}")
@@ -97,11 +112,7 @@ def _collection_geojson_text(wkt: Column) -> Column:
 
 def geojson_type(col: Column | str) -> Column:
     """The GeoJSON ``type`` of a WKT geometry, or null for an unknown keyword."""
-    kw = _keyword(_c(col))
-    expr = None
-    for wkt_kw, name in GEOJSON_TYPES.items():
-        expr = (F.when if expr is None else expr.when)(kw == wkt_kw, F.lit(name))
-    return expr
+    return _type_name(_keyword(_c(col)))
 
 
 def wkt_to_geojson_text(col: Column | str) -> Column:
@@ -125,14 +136,15 @@ def wkt_to_geojson(col: Column | str) -> Column:
 def has_z(col: Column | str) -> Column:
     """True when the first position of the geometry carries a third number."""
     first = F.regexp_extract(_c(col), r"\(\s*([^(),]*[^(),\s])\s*[,)]", 1)
-    return F.size(F.split(F.trim(first), r"\s+")) >= 3
+    return F.size(F.split(F.trim(F.regexp_replace(first, r"\s+", " ")), " ")) >= 3
 
 
 def point_coordinates(col: Column | str) -> Column:
     """``struct<lon, lat>`` for a two-dimensional POINT, else null."""
     wkt = _c(col)
-    position = _position(_strip_parens(_body(wkt)))
-    is_2d_point = (_keyword(wkt) == "POINT") & (_body(wkt) != "") & (F.size(position) == 2)
+    body = _body(wkt)
+    position = _position(F.translate(body, "()", ""))
+    is_2d_point = (_keyword(wkt) == "POINT") & (body != "") & (F.size(position) == 2)
     return F.when(
         is_2d_point,
         F.struct(position.getItem(0).alias("lon"), position.getItem(1).alias("lat")),

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nestflow.functions.bulk import bulk_record
-from nestflow.session import scratch_path
+from nestflow.session import ensure_checkpoint_dir, scratch_path
 
 
 def _check_batch_size(batch_size: int) -> None:
@@ -24,98 +24,72 @@ def _check_batch_size(batch_size: int) -> None:
         raise ValueError(f"batch_size must be at least 1, got {batch_size}")
 
 
-def _before(key: Column, tie: Column, bound: tuple) -> Column:
-    """(key, tie) < bound in (key, tie) order, nulls first."""
-    bk, bt = bound
-    if bk is None:
-        return key.isNull() & (tie < F.lit(bt))
-    return key.isNull() | (key < F.lit(bk)) | ((key == F.lit(bk)) & (tie < F.lit(bt)))
-
-
-def _bucket_of(key: Column, tie: Column, bounds: list[tuple], lo: int, hi: int) -> Column:
-    """Index in [lo, hi] of the first bound above (key, tie): a binary search tree of CASE expressions."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(_before(key, tie, bounds[mid]), _bucket_of(key, tie, bounds, lo, mid)).otherwise(
-        _bucket_of(key, tie, bounds, mid + 1, hi)
-    )
-
-
 def dense_ids(
     df: DataFrame,
     order_col: str,
     id_col: str = "id",
-    num_buckets: int | None = None,
-    rows_per_bucket: int = 2_000_000,
-    max_buckets: int = 4096,
+    num_partitions: int | None = None,
+    rows_per_partition: int = 1_000_000,
     materialize: bool = True,
 ) -> DataFrame:
-    """Add ``id_col`` numbering every row 1..N, ascending by ``order_col``.
+    """Add ``id_col`` numbering every row 1..N, ascending by ``order_col`` (nulls first).
 
     Rows with equal ``order_col`` get consecutive numbers in an unspecified
-    order.  The numbering is computed in parallel and is a deterministic
-    function of one fixed copy of the input, so a retried task recomputes the
-    same numbers:
+    order.  The numbering runs in parallel and is a deterministic function of
+    one fixed copy of the input, so a retried task recomputes the same numbers:
 
     1. the input is written once to the checkpoint folder (unless
        ``materialize`` is false because ``df`` is already a plain scan), so an
        expensive plan above it runs only once and every later pass reads the
        same rows in the same order;
-    2. each row gets a unique tie-breaker from its position in that copy;
-    3. a bounded sample (about 20 rows per bucket) gives bucket boundaries on
-       (``order_col``, tie-breaker); they are inlined as a binary search of CASE
-       expressions, so the bucket of a row is computed in generated code.  The
-       tie-breaker lets a key shared by a third of all rows, or a block of exact
-       copies, span many buckets;
-    4. rows per bucket (one small row per bucket) become running offsets that
-       are broadcast; within each bucket a window numbers the rows in order.
-
-    No window runs over the whole table, so nothing funnels through one task.
+    2. each row gets a unique tie-breaker from its position in that copy, and
+       Spark's range partitioner splits the rows on (``order_col``,
+       tie-breaker) into partitions of about ``rows_per_partition`` rows, sorted
+       within each partition.  The tie-breaker lets a key held by a third of all
+       rows, or a block of exact copies, span many partitions;
+    3. that partitioned, sorted copy is checkpointed, which fixes which rows sit
+       in which partition and in what order;
+    4. a row's place in its partition comes from Spark's partition-local row
+       index; rows per partition (one small row per partition) become running
+       offsets that are broadcast.
+
+    No window or sort runs over the whole table, so nothing funnels through
+    one task, and there is no cap on the number of partitions.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     if materialize:
         path = scratch_path(spark, "numbering")
         df.write.parquet(path)
         df = spark.read.parquet(path)
-    with_tie = df.withColumn("_tie", F.monotonically_increasing_id())
 
     n_rows = df.count()
-    if num_buckets is None:
+    if num_partitions is None:
         default = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        num_buckets = max(default, -(-n_rows // rows_per_bucket))
-    num_buckets = max(1, min(num_buckets, max_buckets))
-
-    bounds: list[tuple] = []
-    if num_buckets > 1:
-        wanted = 20 * num_buckets
-        fraction = min(1.0, wanted / max(n_rows, 1))
-        sample = (
-            with_tie.select(order_col, "_tie").sample(fraction=fraction, seed=17).limit(4 * wanted).collect()
-        )
-        nulls = [(None, r[1]) for r in sorted(sample, key=lambda r: r[1]) if r[0] is None]
-        keys = nulls + sorted((r[0], r[1]) for r in sample if r[0] is not None)
-        if keys:
-            step = len(keys) / num_buckets
-            bounds = [keys[min(len(keys) - 1, int(step * i))] for i in range(1, num_buckets)]
-    key, tie = F.col(order_col), F.col("_tie")
-    bucket = _bucket_of(key, tie, bounds, 0, len(bounds)) if bounds else F.lit(0)
-    bucketed = with_tie.withColumn("_bucket", bucket)
-
-    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+        num_partitions = max(default, -(-n_rows // rows_per_partition))
+    key = F.col(order_col).asc_nulls_first()
+    ranged = (
+        df.withColumn("_tie", F.monotonically_increasing_id())
+        .repartitionByRange(max(1, num_partitions), key, F.col("_tie"))
+        .sortWithinPartitions(key, F.col("_tie"))
+        .checkpoint(eager=True)
+    )
+    # monotonically_increasing_id is (partition index << 33) + row index in the partition.
+    part = F.spark_partition_id()
+    placed = ranged.withColumn("_part", part).withColumn(
+        "_pos", F.monotonically_increasing_id() - F.shiftleft(part.cast("bigint"), 33)
+    )
+    counts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
-        "_bucket",
+        "_part",
         F.coalesce(
-            F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_offset"),
     )
-    position = F.row_number().over(Window.partitionBy("_bucket").orderBy(order_col, "_tie"))
-    numbered = (
-        bucketed.withColumn("_pos", position)
-        .join(F.broadcast(offsets), "_bucket")
-        .withColumn(id_col, (F.col("_offset") + F.col("_pos")).cast("bigint"))
+    numbered = placed.join(F.broadcast(offsets), "_part").withColumn(
+        id_col, (F.col("_offset") + F.col("_pos") + F.lit(1)).cast("bigint")
     )
-    return numbered.drop("_tie", "_bucket", "_pos", "_offset")
+    return numbered.drop("_tie", "_part", "_pos", "_offset")
 
 
 def id_bounds(df: DataFrame, id_col: str = "id") -> DataFrame:

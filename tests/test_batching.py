@@ -24,7 +24,7 @@ def test_dense_ids_with_a_hot_key_and_nulls(spark):
     # A third of the rows share one key; a few keys are null.
     keys = ["hot"] * 400 + [f"k{i:04d}" for i in range(790)] + [None] * 10
     df = spark.createDataFrame([(k,) for k in keys], "key string").repartition(7)
-    got = _numbered(B.dense_ids(df, "key", num_buckets=16))
+    got = _numbered(B.dense_ids(df, "key", num_partitions=16))
     assert [i for i, _ in got] == list(range(1, len(keys) + 1))
     ordered = [k for _, k in got]
     assert ordered[:10] == [None] * 10
@@ -40,7 +40,7 @@ def test_dense_ids_do_not_depend_on_partitioning(spark):
         numbered = _numbered(df)
         return {k: sorted(i for i, kk in numbered if kk == k) for k in set(keys)}
 
-    assert per_key(B.dense_ids(a, "key", num_buckets=5)) == per_key(B.dense_ids(b, "key", num_buckets=9))
+    assert per_key(B.dense_ids(a, "key", num_partitions=5)) == per_key(B.dense_ids(b, "key", num_partitions=9))
 
 
 def test_bulk_batches_follow_id_ranges(spark):
@@ -145,8 +145,10 @@ def test_keyset_page_plans_a_top_k(spark):
     assert "TakeOrderedAndProject" in plan
 
 
-def test_dense_ids_number_rows_within_buckets(spark):
-    """The row window is partitioned by bucket; only the per-bucket counts are ordered globally."""
+def test_dense_ids_use_no_row_window(spark):
+    """Rows are placed by the range partitioner; only per-partition counts are ordered globally."""
     df = spark.range(0, 5000).select(F.col("id").cast("string").alias("key"))
-    plan = B.dense_ids(df, "key", num_buckets=4)._jdf.queryExecution().executedPlan().toString()
-    assert "hashpartitioning(_bucket" in plan
+    numbered = B.dense_ids(df, "key", num_partitions=4)
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert "row_number" not in plan
+    assert sorted(r["id"] for r in numbered.collect()) == list(range(1, 5001))
