@@ -134,9 +134,8 @@ def bulk_batches(
     wanted = [id_col, doc_col] + ([id_action_col] if id_action_col and id_action_col != id_col else [])
     records = bulk_records(df.select(*wanted), doc_col, index, id_action_col)
     if first_id is None:
-        base = df.agg(F.min(id_col).alias("_base"))
-        records = records.crossJoin(F.broadcast(base))
-        base_col = F.col("_base")
+        # A scalar subquery: Spark computes the smallest id once and inlines it.
+        base_col = df.agg(F.min(id_col)).scalar()
     else:
         base_col = first_id if isinstance(first_id, Column) else F.lit(first_id)
     batched = records.withColumn("batch_id", F.floor((F.col(id_col) - base_col) / F.lit(batch_size)).cast("bigint"))
@@ -155,13 +154,15 @@ def batch_manifest(df: DataFrame, id_col: str = "id", batch_size: int = 1000) ->
     id, so the last batch ends at the last id.  Null documents count as rows.
     """
     _check_batch_size(batch_size)
-    bounds = df.agg(F.min(id_col).alias("_min"), F.max(id_col).alias("max_id"))
+    # Scalar subqueries over the same table; Spark merges them into one aggregation.
+    lowest = df.agg(F.min(id_col)).scalar()
+    highest = df.agg(F.max(id_col)).scalar()
     per_batch = (
-        df.select(id_col)
-        .crossJoin(F.broadcast(bounds))
-        .withColumn("batch_id", F.floor((F.col(id_col) - F.col("_min")) / F.lit(batch_size)).cast("bigint"))
-        .groupBy("batch_id", "_min", "max_id")
+        df.select(F.floor((F.col(id_col) - lowest) / F.lit(batch_size)).cast("bigint").alias("batch_id"))
+        .groupBy("batch_id")
         .agg(F.count(F.lit(1)).alias("n_rows"))
+        .withColumn("_min", lowest)
+        .withColumn("max_id", highest)
     )
     start = F.col("_min") + F.col("batch_id") * F.lit(batch_size)
     return per_batch.select(

@@ -47,13 +47,12 @@ def id_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
 def keyset_page(spark: SparkSession, source_dir: str) -> DataFrame:
     """The page of 1,000 queue rows starting at the middle of the id range.
 
-    The start is computed by a one-row aggregation that is joined in, so the page
-    is one Spark job: a pushed-down filter and a top-k.
+    The start is a scalar subquery over the id bounds, so the page is one query:
+    a filter and a top-k.
     """
     queue = read_queue(spark, source_dir)
-    bounds = queue.agg(F.floor((F.min("id") + F.max("id")) / F.lit(2)).cast("bigint").alias("_start"))
-    with_start = queue.select("id", "jsn").crossJoin(F.broadcast(bounds))
-    return with_start.where(F.col("id") >= F.col("_start")).orderBy("id").limit(PAGE_SIZE).select("id", "jsn")
+    start = queue.agg(F.floor((F.min("id") + F.max("id")) / F.lit(2)).cast("bigint")).scalar()
+    return B.keyset_page(queue.select("id", "jsn"), "id", start, PAGE_SIZE)
 
 
 def invalid_documents(queue: DataFrame) -> DataFrame:
