@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 
 def json_timestamp(col: Column | str, data_type: T.DataType | None = None) -> Column:
-    """Format a timestamp the way PostgreSQL writes it into JSON.
+    """Format a timestamp as ISO 8601 text for a JSON document.
 
     ``YYYY-MM-DDTHH:MM:SS`` plus a fraction without trailing zeros, if any.  A
     zoned ``timestamp`` also gets its UTC offset in the session time zone; a

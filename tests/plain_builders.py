@@ -1,8 +1,8 @@
 """Plain-Python builders of the expected results, written independently of Spark.
 
 They read the Parquet tables with pyarrow and follow the documented rules row
-by row: slow, but simple enough to check by eye, which is what a test oracle
-needs.  Only small tables are fed to them.
+by row: slow, but simple enough to check by eye, which is what an expected
+result needs.  Only small tables are fed to them.
 """
 
 from __future__ import annotations
