@@ -139,16 +139,23 @@ class PostDocuments:
     def hashtags(self) -> DataFrame:
         return hashtag_arrays(self.tables["tweet_hashtags"], self.tables["hashtags"])
 
-    def post_rows(self, tweets: DataFrame | None = None) -> DataFrame:
+    def post_rows(self, tweets: DataFrame | None = None, only_their_links: bool = False) -> DataFrame:
         """Posts with every document member except parent, one row per post row and country row.
 
         Columns: tweet_id, parent_id, happended_at_ts (the raw timestamp) and the
-        ROOT_FIELDS members.
+        ROOT_FIELDS members.  With ``only_their_links`` the link arrays are
+        folded only for the ids of ``tweets`` (a semi-join that Catalyst pushes
+        below the aggregation), for builds over a small part of the posts.
         """
         t = self.tables["tweets"] if tweets is None else tweets
         ts_type = t.schema["happended_at"].dataType
-        rows = attach_children(t, self.mentions, "id", "tweet_id")
-        rows = attach_children(rows, self.hashtags, "id", "tweet_id")
+        mentions, hashtags = self.mentions, self.hashtags
+        if only_their_links:
+            ids = t.select(F.col("id").alias("_only"))
+            mentions = mentions.join(ids, mentions["tweet_id"] == ids["_only"], "left_semi")
+            hashtags = hashtags.join(ids, hashtags["tweet_id"] == ids["_only"], "left_semi")
+        rows = attach_children(t, mentions, "id", "tweet_id")
+        rows = attach_children(rows, hashtags, "id", "tweet_id")
         authors = self.profiles.withColumnRenamed("profile", "author")
         rows = attach_lookup(rows, authors, "author_id", "id")
         countries = self.tables["countries"].select(
@@ -181,7 +188,7 @@ class PostDocuments:
         if among is not None:
             wanted = among.select(F.col(among.columns[0]).alias("_wanted"))
             posts = posts.join(wanted, posts["id"] == wanted["_wanted"], "left_semi")
-        return roots_of(self.post_rows(posts), require_links)
+        return roots_of(self.post_rows(posts, only_their_links=among is not None), require_links)
 
     @cached_property
     def root_documents(self) -> DataFrame:
@@ -195,7 +202,7 @@ class PostDocuments:
 
         ``roots`` may supply an already written (tweet_id, root) table.
         """
-        rows = self.post_rows(tweets)
+        rows = self.post_rows(tweets, only_their_links=tweets is not None)
         if roots is not None:
             parents = roots
         elif tweets is not None:

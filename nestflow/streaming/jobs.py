@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nestflow.operators import batching as B
@@ -29,7 +29,6 @@ from nestflow.sources.tables import (
 
 EXPORT_INDEX = "tweets_raw"
 BATCH_SIZE = 1000
-DOCUMENT_BUCKETS = 64
 
 
 def stream_location(spark: SparkSession, job: str, source_dir: str) -> str:
@@ -120,29 +119,35 @@ def response_classes_per_minute(spark: SparkSession, source_dir: str) -> DataFra
     return spark.read.parquet(f"{base}/data")
 
 
-def _bucket(col: str, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+def latest_documents(docs_path: str, spark: SparkSession) -> DataFrame:
+    """(tweet_id, jsn) from the newest epoch that wrote each post id.
 
+    A window partitioned by post id keeps the rows of that id's largest epoch;
+    each partition holds the few rows of one id, never a hot group.
+    """
+    versions = spark.read.parquet(docs_path)
+    newest = F.max("epoch").over(Window.partitionBy("tweet_id"))
+    return versions.withColumn("_newest", newest).where(F.col("epoch") == F.col("_newest")).select("tweet_id", "jsn")
 
-def stream_tweet_documents(
-    spark: SparkSession, source_dir: str, buckets: int = DOCUMENT_BUCKETS, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Keep the documents table current while posts arrive as a stream.
-
-    Every micro-batch:
 
-    1. stages its posts under its own batch id (a replayed batch overwrites the
-       same folder, so no post is staged twice);
-    2. finds the affected posts: the new ones and every staged repost whose
-       parent is among them (a parent, or a parent's eligibility, may arrive
-       after its reposts);
-    3. rebuilds the documents of the affected buckets of post ids from all staged
-       posts and the static tables, building only the parents those posts need;
-    4. replaces just those bucket partitions of the documents table (dynamic
-       partition overwrite), so documents whose parent embedding changed are
-       replaced and all others stay as they are.
+def stream_tweet_documents(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the documents table current while posts arrive as a stream.
 
-    Returns (tweet_id, jsn) of the documents table.
+    Every micro-batch (epoch):
+
+    1. stages its posts under its epoch (a replayed epoch overwrites the same
+       folder, so no post is staged twice);
+    2. finds the affected post ids: its own, and those of every staged repost
+       whose parent is among them (a parent, or a parent's eligibility, may
+       arrive after its reposts);
+    3. builds the documents of every staged row with an affected id, from the
+       staged posts and the static tables, folding only those posts' links and
+       building only the parents they need;
+    4. writes them under its epoch (again replacing a replayed epoch).
+
+    The documents table is the newest epoch of every post id, so a document
+    whose parent embedding changed is replaced, and each micro-batch writes in
+    proportion to what it affects.  Returns (tweet_id, jsn).
     """
     base = stream_location(spark, "tweet_documents", source_dir)
     posts_path, docs_path = f"{base}/posts", f"{base}/documents"
@@ -153,27 +158,18 @@ def stream_tweet_documents(
     def apply(batch: DataFrame, epoch: int) -> None:
         if batch.limit(1).count() == 0:
             return
-        batch.withColumn("_bucket", _bucket("id", buckets)).write.mode("overwrite").parquet(
-            f"{posts_path}/epoch={epoch}"
-        )
-        staged = spark.read.parquet(posts_path).where(F.col("epoch") <= epoch)
-        new_ids = batch.select("id")
-        reposts = staged.join(new_ids.withColumnRenamed("id", "_new"), F.col("parent_id") == F.col("_new"), "left_semi")
-        affected = new_ids.unionByName(reposts.select("id")).select(_bucket("id", buckets).alias("b")).distinct()
-        touched = [r["b"] for r in affected.collect()]
-        posts = staged.select(*declared)
-        builder = PostDocuments({**static, "tweets": posts})
-        subset = staged.where(F.col("_bucket").isin(touched)).select(*declared)
-        docs = builder.document_texts(tweets=subset).withColumn("_bucket", _bucket("tweet_id", buckets))
-        (
-            docs.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_bucket")
-            .parquet(docs_path)
-        )
+        batch.write.mode("overwrite").parquet(f"{posts_path}/epoch={epoch}")
+        staged = spark.read.parquet(posts_path).where(F.col("epoch") <= epoch).select(*declared)
+        new_ids = spark.read.parquet(f"{posts_path}/epoch={epoch}").select(F.col("id").alias("_new"))
+        reposts = staged.join(new_ids, F.col("parent_id") == F.col("_new"), "left_semi").select("id")
+        affected = new_ids.select(F.col("_new").alias("id")).unionByName(reposts).distinct()
+        subset = staged.join(affected.withColumnRenamed("id", "_id"), F.col("id") == F.col("_id"), "left_semi")
+        builder = PostDocuments({**static, "tweets": staged})
+        docs = builder.document_texts(tweets=subset)
+        docs.write.mode("overwrite").parquet(f"{docs_path}/epoch={epoch}")
 
     _run(posts_stream.writeStream.foreachBatch(apply), f"{base}/checkpoint")
-    return spark.read.parquet(docs_path).select("tweet_id", "jsn")
+    return latest_documents(docs_path, spark)
 
 
 def stream_queue_export(spark: SparkSession, source_dir: str, transport=None) -> DataFrame:
