@@ -147,6 +147,79 @@ def bulk_batches(
     )
 
 
+def bulk_batches_by_bytes(
+    df: DataFrame,
+    id_col: str,
+    doc_col: str,
+    index: str,
+    max_bytes: int,
+    batch_size: int = 1000,
+    first_id: int | Column | None = None,
+) -> DataFrame:
+    """Bulk requests of at most ``batch_size`` ids and, where possible, ``max_bytes`` bytes.
+
+    The ids are first cut into ranges of ``batch_size`` exactly as in
+    :func:`bulk_batches`.  Each range is then split greedily in ascending id:
+    a record starts a new part when adding it would take the part above
+    ``max_bytes`` (UTF-8 bytes of action and document lines).  A record larger
+    than ``max_bytes`` on its own forms a part by itself, flagged by
+    ``over_limit``.  Each range is one aggregation group of at most
+    ``batch_size`` records, the same data one request of :func:`bulk_batches`
+    holds, and the split is a fold over that group's sorted records, so it
+    adds no shuffle.  Rows: batch_id, part (from 0), n_docs, first_id,
+    last_id, n_bytes, over_limit and payload.
+    """
+    _check_batch_size(batch_size)
+    if max_bytes < 1:
+        raise ValueError(f"max_bytes must be at least 1, got {max_bytes}")
+    records = bulk_records(df.select(id_col, doc_col), doc_col, index)
+    if first_id is None:
+        base_col = df.agg(F.min(id_col)).scalar()
+    else:
+        base_col = first_id if isinstance(first_id, Column) else F.lit(first_id)
+    record = F.struct(
+        F.col(id_col).alias("id"), F.octet_length("record").cast("bigint").alias("size"), F.col("record").alias("text")
+    )
+    grouped = records.select(
+        F.floor((F.col(id_col) - base_col) / F.lit(batch_size)).cast("bigint").alias("batch_id"), record.alias("r")
+    ).groupBy("batch_id").agg(F.array_sort(F.collect_list("r")).alias("rs"))
+
+    limit = F.lit(max_bytes).cast("bigint")
+
+    def step(acc: Column, r: Column) -> Column:
+        starts_new = (acc["used"] > 0) & (acc["used"] + r["size"] > limit)
+        part = F.when(starts_new, acc["part"] + 1).otherwise(acc["part"])
+        used = F.when(starts_new, r["size"]).otherwise(acc["used"] + r["size"])
+        return F.struct(part.alias("part"), used.alias("used"), F.array_append(acc["parts"], part).alias("parts"))
+
+    start = F.struct(
+        F.lit(0).alias("part"), F.lit(0).cast("bigint").alias("used"), F.array().cast("array<int>").alias("parts")
+    )
+    folded = grouped.select("batch_id", "rs", F.aggregate("rs", start, step).alias("f"))
+    tagged = folded.select(
+        "batch_id",
+        F.col("f.part").alias("last_part"),
+        F.transform("rs", lambda r, i: F.struct(r.alias("r"), F.get(F.col("f.parts"), i).alias("part"))).alias("zs"),
+    )
+
+    def one_part(p: Column) -> Column:
+        members = F.filter("zs", lambda z: z["part"] == p)
+        sizes = F.transform(members, lambda z: z["r"]["size"])
+        n_bytes = F.aggregate(sizes, F.lit(0).cast("bigint"), lambda a, b: a + b)
+        return F.struct(
+            p.alias("part"),
+            F.size(members).cast("bigint").alias("n_docs"),
+            F.element_at(members, 1)["r"]["id"].alias("first_id"),
+            F.element_at(members, -1)["r"]["id"].alias("last_id"),
+            n_bytes.alias("n_bytes"),
+            (n_bytes > limit).alias("over_limit"),
+            F.array_join(F.transform(members, lambda z: z["r"]["text"]), "").alias("payload"),
+        )
+
+    parts = tagged.select("batch_id", F.explode(F.transform(F.sequence(F.lit(0), F.col("last_part")), one_part)).alias("p"))
+    return parts.select("batch_id", "p.*")
+
+
 def batch_manifest(df: DataFrame, id_col: str = "id", batch_size: int = 1000) -> DataFrame:
     """One row per non-empty batch: batch_id, range_start, range_end, max_id, n_rows.
 

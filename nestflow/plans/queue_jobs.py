@@ -28,6 +28,17 @@ def queue_bulk_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     return B.bulk_batches(queue, "id", "jsn", EXPORT_INDEX, BATCH_SIZE)
 
 
+# A tight request body limit, such as a proxy in front of the search server
+# might impose: 100 KiB.
+REQUEST_MAX_BYTES = 100 * 1024
+
+
+def bulk_batches_by_bytes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Queue requests of at most 1,000 ids and 100 KiB: batch_id, part, n_docs, first_id, last_id, n_bytes, over_limit, payload."""
+    queue = read_queue(spark, source_dir)
+    return B.bulk_batches_by_bytes(queue, "id", "jsn", EXPORT_INDEX, REQUEST_MAX_BYTES, BATCH_SIZE)
+
+
 def batch_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per queue batch: batch_id, range_start, range_end, max_id, n_rows."""
     return B.batch_manifest(read_queue(spark, source_dir), "id", BATCH_SIZE)
