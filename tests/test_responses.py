@@ -13,6 +13,8 @@ import pytest
 
 from nestflow.operators import batching as B
 from nestflow.operators import responses as R
+from nestflow.plans import export_jobs
+from nestflow.session import table_path
 from nestflow.sources.bulk_sink import FolderTransport, local_folder, send_bulk
 
 T0 = dt.datetime(2026, 3, 1, 12, 0, 0)
@@ -143,3 +145,22 @@ def test_folder_paths():
     assert local_folder("/tmp/x") == "/tmp/x"
     with pytest.raises(ValueError):
         local_folder("hdfs://nn/x")
+
+
+def test_export_stores_responses_rejects_items_and_stops(spark, sf001, tmp_path):
+    def answer(batch_id, payload):
+        # A made-up server: one failed item in batch 0, batch 1 refused.
+        if batch_id == 0:
+            n = payload.count("\n") // 2
+            items = ['{"create":{"status":201}}'] * (n - 1) + ['{"create":{"status":400,"error":{"type":"bad"}}}']
+            return 200, '{"errors":true,"items":[' + ",".join(items) + "]}"
+        return 503, "unavailable"
+
+    transport = FolderTransport(str(tmp_path / "outbox"), answer)
+    with pytest.raises(R.BadResponse, match="503"):
+        export_jobs.export_documents(spark, sf001, transport=transport, parallelism=1)
+    stored = spark.read.parquet(table_path(spark, export_jobs.RESPONSES_TABLE))
+    assert sorted((r["batch_id"], r["status"]) for r in stored.collect()) == [(0, 200), (1, 503)]
+    rejects = spark.read.parquet(table_path(spark, export_jobs.REJECT_TABLE)).collect()
+    assert [(r["batch_id"], r["status"], r["error_type"]) for r in rejects] == [(0, 400, "bad")]
+    assert sorted(os.listdir(tmp_path / "outbox")) == ["batch-0.ndjson", "batch-1.ndjson"]
