@@ -116,3 +116,21 @@ def test_refresh_twice_leaves_one_copy(spark, sf001, tmp_path):
     again = document_jobs.refresh_documents(spark, sf001, out)
     assert _spark_docs(again) == _expected(sf001)
     _check_numbering(again)
+
+
+def test_document_build_runs_no_python(spark, sf001):
+    df = document_jobs._builder(spark, sf001).document_texts()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_documents_do_not_depend_on_partition_count(spark, sf001):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        few = _spark_docs(document_jobs._builder(spark, sf001).document_texts())
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = _spark_docs(document_jobs._builder(spark, sf001).document_texts())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert few == many == _expected(sf001)
