@@ -6,7 +6,7 @@ score of an item is its BM25 score divided by the score of its own text, so 1 me
 has all its words.  All items at MIN_SCORE or above are found by block-max WAND: upper bounds for the
 whole index, then for blocks of items, rule out what cannot reach the threshold, and only the rest is
 scored.  The bounds are taken for a whole batch of passages at a time.  An item found is confirmed if
-the passage has 80 % of its question's five-word shingles and 80 % of its answer's words.
+the passage has 80 % of its question's five-word shingles (all words as one shingle if it is shorter) and 80 % of its answer's words.
 
 Items are indexed in blocks of at most INDEX_ITEMS, each searched by all passages, so the index sent
 to the executors has a bounded size.
@@ -17,6 +17,7 @@ its question; rows that share an id are searched one by one; repeated items are
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,12 +36,16 @@ PASSAGE_STEP = 64
 K1, B = 1.2, 0.75
 
 
+_SIGNS = bytes(32 if chr(c) in string.punctuation else c for c in range(256))
+
+
 def _lower(texts: list[bytes]) -> Words:
-    return split_words([t.lower() for t in texts])
+    """Words in lower case; ASCII punctuation counts as white space, so marks stuck to a word don't hide it."""
+    return split_words([t.lower().translate(_SIGNS) for t in texts])
 
 
-def _shingles(hashes: np.ndarray) -> np.ndarray:
-    return np.unique(windows(hashes, min(SHINGLE_WORDS, max(len(hashes), 1))))
+def _shingle_size(n_words: int) -> int:
+    return min(SHINGLE_WORDS, max(n_words, 1))
 
 
 def _spread(begins: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -54,7 +59,7 @@ class ItemIndex:
     def __init__(self, questions: list[bytes], answers: list[bytes]) -> None:
         asked, answered = _lower(questions), _lower(answers)
         per_item = lambda w: [w.hashes[a:b] for a, b in zip(w.offsets[:-1], w.offsets[1:])]
-        self.questions = [_shingles(h) for h in per_item(asked)]
+        self.questions = [(_shingle_size(len(h)), np.unique(windows(h, _shingle_size(len(h))))) for h in per_item(asked)]
         self.answers = [np.unique(h) for h in per_item(answered)]
         words = [np.concatenate(pair) for pair in zip(per_item(asked), per_item(answered))]
         lengths = np.array([len(w) for w in words])
@@ -118,8 +123,8 @@ class ItemIndex:
             t = int(owner[p])
             start = words.offsets[t] + (p - first_step[t]) * self.step
             own = words.hashes[start : min(start + 2 * self.step, words.offsets[t + 1])]
-            size = min(SHINGLE_WORDS, max(len(own), 1))
-            question = np.isin(self.questions[i], windows(own, size)).mean() if len(self.questions[i]) else 1.0
+            size, shingles = self.questions[i]
+            question = np.isin(shingles, windows(own, size)).mean() if len(shingles) else 1.0
             answer = np.isin(self.answers[i], own).mean() if len(self.answers[i]) else 1.0
             if question >= min_overlap and answer >= min_overlap:
                 best[t, int(i)] = max(best.get((t, int(i)), (0.0, 0.0, 0.0)), (float(score), float(question), float(answer)))
