@@ -15,9 +15,8 @@ most significant digit first and drops whatever is alone in its group after each
 Equal groups are exactly the repeated windows.  Groups are counted and joined, never gathered, so one
 that holds a large part of the corpus spreads over many tasks.
 
-Defined cases: a null text is empty; a text shorter than DEPTH keeps all bytes; a null id comes first;
-rows that share an id are one document whose text is the least of theirs in byte order, and each of
-them gets its result.
+Defined cases: a null text is empty; a text shorter than DEPTH keeps all bytes; a row without an id comes first and is never cut;
+rows that share an id are cut at the same places, so different texts need different ids.
 """
 
 from __future__ import annotations
@@ -30,8 +29,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nestflow.llm.staging import staged
 from nestflow.llm.words import as_bytes, mix, slices
-from nestflow.session import ensure_checkpoint_dir
 
 DEPTH = 100
 DIGIT = 32  # a power of two
@@ -117,16 +116,22 @@ def _stretch_rows(with_place: bool):
 
 
 def _single_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One row for each window of the stretches that a document still has to compare."""
+    """One row for each window that may be shared, of the stretches that a document still has to compare."""
     for batch in batches:
-        for doc_id, text, open_stretches in zip(batch["id"], as_bytes(batch["text"]), batch["open"]):
+        for doc_id, text, compared in zip(batch["id"], as_bytes(batch["text"]), batch["open"]):
             data = np.frombuffer(text, np.uint8)
             parts = []
-            for row in open_stretches:
+            for row in compared:
                 digits = digit_hashes(data[row["first"] : row["last"] + DEPTH])
-                hashes = window_hashes(digits, np.arange(row["last"] - row["first"] + 1))
-                parts.append(pd.DataFrame({"digit": row["digit"], "window": hashes.view(np.int64), "id": doc_id, "first": row["first"] + np.arange(len(hashes))}))
-            yield pd.concat(parts, ignore_index=True)
+                starts = np.arange(min(row["last"] - row["first"] + 1, len(digits) + DIGIT - DEPTH))
+                middle = np.flatnonzero(digits.view(np.int64) == row["digit"])
+                if not len(middle) or not len(starts):
+                    continue  # places of another text with the same id
+                has_left, has_right = starts <= middle[0] - DIGIT, starts + DEPTH >= middle[0] + 2 * DIGIT
+                starts = starts[(row["left"] | ~has_left) & (row["right"] | ~has_right)]
+                parts.append(pd.DataFrame({"digit": row["digit"], "window": window_hashes(digits, starts).view(np.int64), "id": doc_id, "first": row["first"] + starts}))
+            if parts:
+                yield pd.concat(parts, ignore_index=True)
 
 
 def repeated_windows(texts: DataFrame) -> DataFrame:
@@ -134,25 +139,26 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     kind = texts.schema["id"].dataType.simpleString()
     digits = texts.mapInPandas(_stretch_rows(False), "digit long").groupBy("digit").agg(F.count("*").alias("n"))
     rows = texts.mapInPandas(_stretch_rows(True), f"digit long, full long, id {kind}, first long, last long, left int, right int")
-    left = rows.join(digits.filter("n > 1").select("digit"), "digit").checkpoint()
+    left = staged(rows.join(digits.filter("n > 1").select("digit"), "digit"), "stretches")
 
     place = F.struct("id", "first")
     keeper = F.struct("id", "first", "last").alias("keeper")
     sides = F.array(*(F.struct(F.lit(k).alias("side"), F.any_value(k).alias("value")) for k in ("left", "right"))).alias("sides")
-    earliest = left.groupBy("digit", "full").agg(F.min(keeper).alias("keeper"), F.count("*").alias("n"), sides).checkpoint()
+    earliest = staged(left.groupBy("digit", "full").agg(F.min(keeper).alias("keeper"), F.count("*").alias("n"), sides), "earliest")
     repeats = left.join(earliest.filter("n > 1"), ["digit", "full"]).filter(place > F.struct("keeper.id", "keeper.first")).select("id", "first", "last")
 
     beside = earliest.select("digit", "keeper", F.explode("sides").alias("s")).filter("s.value != 0").select("digit", "keeper", "s.*")
     shared = beside.groupBy("digit", "side", "value").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
-    several = beside.join(shared, ["digit", "side", "value"]).select("digit", "keeper.*").distinct()
-    compared = several.groupBy("id").agg(F.collect_list(F.struct("digit", "first", "last")).alias("open"))
-    windows = texts.join(compared, "id").mapInPandas(_single_windows, f"digit long, window long, id {kind}, first long").checkpoint()
+    reaches = [F.max(F.col("side") == side).alias(side) for side in ("left", "right")]
+    several = beside.join(shared, ["digit", "side", "value"]).groupBy("digit", "keeper").agg(*reaches)
+    compared = several.groupBy("keeper.id").agg(F.collect_list(F.struct("digit", "keeper.first", "keeper.last", "left", "right")).alias("open"))
+    windows = staged(texts.join(compared, "id").mapInPandas(_single_windows, f"digit long, window long, id {kind}, first long"), "windows")
     first_seen = windows.groupBy("digit", "window").agg(F.min(place).alias("keeper"), F.count("*").alias("n")).filter("n > 1")
     single = windows.join(first_seen, ["digit", "window"]).filter(place > F.col("keeper"))
     return repeats.union(single.select("id", "first", F.col("first").alias("last")))
 
 
-def _merged(found: np.ndarray, depth: int) -> list[tuple[int, int]]:
+def _merged(found: np.ndarray, depth: int, size: int) -> list[tuple[int, int]]:
     """Bytes covered by the windows as maximal runs, the end exclusive."""
     runs: list[tuple[int, int]] = []
     for first, last in found[np.argsort(found[:, 0], kind="stable")].tolist():
@@ -160,12 +166,11 @@ def _merged(found: np.ndarray, depth: int) -> list[tuple[int, int]]:
             runs[-1] = (runs[-1][0], max(runs[-1][1], last + depth))
         else:
             runs.append((first, last + depth))
-    return runs
+    return [(min(a, size), min(b, size)) for a, b in runs]
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, kept, n_bytes, removed) per document: the bytes left, the size before, and the runs removed."""
-    ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
     runs = repeated_windows(texts).groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("found"))
@@ -174,7 +179,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         for batch in batches:
             rows = []
             for doc_id, text, found in zip(batch["id"], as_bytes(batch["text"]), batch["found"]):
-                removed = _merged(np.array([(r["first"], r["last"]) for r in found]), DEPTH) if found is not None else []
+                removed = _merged(np.array([(r["first"], r["last"]) for r in found]), DEPTH, len(text)) if found is not None else []
                 borders = [0, *(x for run in removed for x in run), len(text)]
                 kept = b"".join(text[a:b] for a, b in zip(borders[::2], borders[1::2]))
                 rows.append((doc_id, kept, len(text), [{"start": a, "end": b} for a, b in removed]))
