@@ -9,8 +9,9 @@ document struct without double encoding).
 
 Positions keep WKT order ``[x, y]`` or ``[x, y, z]``; no ``crs`` or ``bbox``
 member is written.  Keywords ignore case, and white space between tokens is
-free.  Members of a ``GEOMETRYCOLLECTION`` are split where a comma is followed by
-a keyword, so a collection nested inside another collection is not supported.
+free.  M values are left out.  A collection is read as a row of simple geometries,
+brackets and commas, so collections may be nested at any depth; a member of
+unknown type stops the job.
 """
 
 from __future__ import annotations
@@ -31,12 +32,16 @@ GEOJSON_TYPES = {
 
 DECIMALS = 9
 
-# Separators put in place of ")),((" between polygons, "),(" between rings and
-# "," followed by a keyword between collection members.  Splitting on one plain
-# character needs no regular expression per value.
+# Separators put in place of ")),((" between polygons and "),(" between rings.
+# Splitting on one plain character needs no regular expression per value.
 _POLYGON_SEP = "#"
 _RING_SEP = ";"
-_MEMBER_SEP = "~"
+
+# A collection's parts: the start of a collection, an empty geometry, a geometry
+# with its coordinates (up to three brackets deep), a closing bracket, a comma.
+_OPEN = r"GEOMETRYCOLLECTION\s*(?:ZM|Z|M)?\s*\("
+_COORDINATES = r"\((?:[^()]++|\((?:[^()]++|\([^()]*+\))*+\))*+\)"
+_PARTS = rf"(?i){_OPEN}|[A-Z]+\s*(?:ZM|Z|M)?\s+EMPTY|[A-Z]+(?:\s+(?:ZM|Z|M))?\s*{_COORDINATES}|\)|,"
 
 
 def _c(col: Column | str) -> Column:
@@ -63,6 +68,12 @@ def _position(t: Column) -> Column:
     return F.transform(F.split(t, " "), lambda n: F.round(n.try_cast("double"), DECIMALS))
 
 
+def _without_m(wkt: Column, body: Column) -> Column:
+    """The body of an M or ZM geometry without the last number of each position."""
+    tagged = wkt.rlike(r"(?i)^\s*[a-z]+?\s*z?m\s*\(")
+    return F.when(tagged, F.regexp_replace(body, r" [^ ,()]+(?=[,)])", "")).otherwise(body)
+
+
 def _position_list(t: Column) -> Column:
     """Positions separated by commas; parentheses around single positions are dropped."""
     return F.transform(F.split(F.translate(t, "()", ""), ","), _position)
@@ -89,7 +100,7 @@ def _type_name(kw: Column) -> Column:
 def _simple_geojson_text(wkt: Column) -> Column:
     """GeoJSON text of one geometry that is not a collection (null if unknown)."""
     kw = _keyword(wkt)
-    body = _body(wkt)
+    body = _without_m(wkt, _body(wkt))
     coordinates = (
         F.when(body == "", F.lit("[]"))
         .when(kw == "POINT", F.to_json(_position(F.translate(body, "()", ""))))
@@ -101,13 +112,17 @@ def _simple_geojson_text(wkt: Column) -> Column:
 
 
 def _collection_geojson_text(wkt: Column) -> Column:
-    inner = F.regexp_extract(wkt, r"(?s)^[^(]*\(\s*(.*?)\s*\)\s*$", 1)
-    marked = F.regexp_replace(inner, r",\s*(?=[A-Za-z])", _MEMBER_SEP)
-    members = F.filter(F.split(marked, _MEMBER_SEP), lambda m: F.trim(m) != "")
-    geometries = F.transform(members, _simple_geojson_text)
-    return F.concat(
-        F.lit('{"type":"GeometryCollection","geometries":['), F.array_join(geometries, ","), F.lit("]}")
-    )
+    def part(token: Column) -> Column:
+        start = F.upper(F.substring(token, 1, 18)) == "GEOMETRYCOLLECTION"
+        return (
+            F.when(token == ",", token)
+            .when(token == ")", "]}")
+            .when(start & token.endswith("("), '{"type":"GeometryCollection","geometries":[')
+            .when(start, '{"type":"GeometryCollection","geometries":[]}')
+            .otherwise(F.coalesce(_simple_geojson_text(token), F.raise_error(F.concat(F.lit("unknown geometry: "), token))))
+        )
+
+    return F.array_join(F.transform(F.regexp_extract_all(wkt, F.lit(_PARTS), 0), part), "")
 
 
 def geojson_type(col: Column | str) -> Column:
@@ -136,13 +151,15 @@ def wkt_to_geojson(col: Column | str) -> Column:
 def has_z(col: Column | str) -> Column:
     """True when the first position of the geometry carries a third number."""
     first = F.regexp_extract(_c(col), r"\(\s*([^(),]*[^(),\s])\s*[,)]", 1)
-    return F.size(F.split(F.trim(F.regexp_replace(first, r"\s+", " ")), " ")) >= 3
+    numbers = F.size(F.split(F.trim(F.regexp_replace(first, r"\s+", " ")), " "))
+    only_m = _c(col).rlike(r"(?i)^\s*[a-z]+?\s*m\s*\(")
+    return (numbers >= 3) & ~only_m
 
 
 def point_coordinates(col: Column | str) -> Column:
     """``struct<lon, lat>`` for a two-dimensional POINT, else null."""
     wkt = _c(col)
-    body = _body(wkt)
+    body = _without_m(wkt, _body(wkt))
     position = _position(F.translate(body, "()", ""))
     is_2d_point = (_keyword(wkt) == "POINT") & (body != "") & (F.size(position) == 2)
     return F.when(

@@ -15,6 +15,8 @@ def json_timestamp(col: Column | str, data_type: T.DataType | None = None) -> Co
     ``timestamp_ntz`` gets none.
     """
     c = F.col(col) if isinstance(col, str) else col
+    if isinstance(data_type, T.TimestampNTZType):
+        return F.replace(c.cast("string"), F.lit(" "), F.lit("T"))  # not through the session's zone, which may skip an hour
     seconds = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss")
     fraction = F.regexp_replace(F.date_format(c, ".SSSSSS"), r"\.?0+$", "")
     text = F.concat(seconds, fraction)

@@ -138,7 +138,7 @@ def bulk_batches(
         base_col = df.agg(F.min(id_col)).scalar()
     else:
         base_col = first_id if isinstance(first_id, Column) else F.lit(first_id)
-    batched = records.withColumn("batch_id", F.floor((F.col(id_col) - base_col) / F.lit(batch_size)).cast("bigint"))
+    batched = records.withColumn("batch_id", F.call_function("div", F.col(id_col) - base_col, F.lit(batch_size)))
     return batched.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("n_docs"),
         F.min(id_col).alias("first_id"),
@@ -181,7 +181,7 @@ def bulk_batches_by_bytes(
         F.col(id_col).alias("id"), F.octet_length("record").cast("bigint").alias("size"), F.col("record").alias("text")
     )
     grouped = records.select(
-        F.floor((F.col(id_col) - base_col) / F.lit(batch_size)).cast("bigint").alias("batch_id"), record.alias("r")
+        F.call_function("div", F.col(id_col) - base_col, F.lit(batch_size)).alias("batch_id"), record.alias("r")
     ).groupBy("batch_id").agg(F.array_sort(F.collect_list("r")).alias("rs"))
 
     limit = F.lit(max_bytes).cast("bigint")
@@ -231,7 +231,7 @@ def batch_manifest(df: DataFrame, id_col: str = "id", batch_size: int = 1000) ->
     lowest = df.agg(F.min(id_col)).scalar()
     highest = df.agg(F.max(id_col)).scalar()
     per_batch = (
-        df.select(F.floor((F.col(id_col) - lowest) / F.lit(batch_size)).cast("bigint").alias("batch_id"))
+        df.select(F.call_function("div", F.col(id_col) - lowest, F.lit(batch_size)).alias("batch_id"))
         .groupBy("batch_id")
         .agg(F.count(F.lit(1)).alias("n_rows"))
         .withColumn("_min", lowest)

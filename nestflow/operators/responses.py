@@ -33,12 +33,20 @@ class BadResponse(RuntimeError):
 def parsed_body(status: Column | str = "status", content: Column | str = "content", strict: bool = True) -> Column:
     """The body of a status-200 response as a variant; null for any other status.
 
-    With ``strict`` a status-200 body that is not valid JSON fails the job.
+    With ``strict`` a status-200 body that is not one valid JSON value fails the job.
+
+    Spark's parser ignores text after the first value.  So the body is parsed as
+    the first element of an array whose second is the body's own digest, which is
+    not found in its place when the body holds anything else.
     """
     s = F.col(status) if isinstance(status, str) else status
     c = F.col(content) if isinstance(content, str) else content
     parse = F.parse_json if strict else F.try_parse_json
-    return F.when(s.eqNullSafe(200), parse(c))
+    digest = F.sha2(c, 256)
+    pair = parse(F.concat(F.lit("["), c, F.lit(',"'), digest, F.lit('"]')))
+    whole = F.try_variant_get(pair, "$[1]", "string").eqNullSafe(digest)
+    wrong = F.raise_error(F.concat(F.lit("response body is not one JSON value: "), c)) if strict else F.lit(None)
+    return F.when(s.eqNullSafe(200) & c.isNotNull(), F.when(whole, F.try_variant_get(pair, "$[0]", "variant")).otherwise(wrong.cast("variant")))
 
 
 def response_class(status: Column | str, body: Column | str) -> Column:
@@ -52,10 +60,16 @@ def response_class(status: Column | str, body: Column | str) -> Column:
     )
 
 
+def with_parsed_body(responses: DataFrame, strict: bool = True) -> DataFrame:
+    """Add ``body``, the parsed body of each status-200 response."""
+    # JSON allows an object to repeat a key; the last one counts.
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return responses.withColumn("body", parsed_body("status", "content", strict))
+
+
 def classify_responses(responses: DataFrame, strict: bool = True) -> DataFrame:
     """Add ``body`` (parsed status-200 body) and ``class`` to every response row."""
-    with_body = responses.withColumn("body", parsed_body("status", "content", strict))
-    return with_body.withColumn("class", response_class("status", "body"))
+    return with_parsed_body(responses, strict).withColumn("class", response_class("status", "body"))
 
 
 def items_of(body: Column | str) -> Column:

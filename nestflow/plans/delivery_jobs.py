@@ -22,7 +22,7 @@ LOG_BATCH_SIZE = 1000
 
 def log_batch_id(id_col: str = "id", batch_size: int = LOG_BATCH_SIZE) -> F.Column:
     """The log's batch number of a queue id: (id - 1) div batch_size."""
-    return F.floor((F.col(id_col) - F.lit(1)) / F.lit(batch_size)).cast("bigint")
+    return F.call_function("div", F.col(id_col) - F.lit(1), F.lit(batch_size))
 
 
 def queued_documents(queue: DataFrame, batch_size: int = LOG_BATCH_SIZE) -> DataFrame:
@@ -67,7 +67,7 @@ def delivery_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     with higher-order filters, so no explode is needed.
     """
     batches = batch_documents(read_queue(spark, source_dir))
-    log = read_responses(spark, source_dir).withColumn("body", R.parsed_body("status", "content"))
+    log = R.with_parsed_body(read_responses(spark, source_dir))
     _, n_ok, n_bad = R.item_counts("body")
     per_batch = log.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("n_responses"),
@@ -86,7 +86,7 @@ def delivery_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def item_outcomes(log: DataFrame) -> DataFrame:
     """(batch_id, item_pos, delivered, max_status) over every item of the status-200 responses."""
-    ok_log = log.where(F.col("status") == 200).withColumn("body", R.parsed_body("status", "content"))
+    ok_log = R.with_parsed_body(log.where(F.col("status") == 200))
     items = ok_log.select("batch_id", F.posexplode(R.items_of("body")).alias("item_pos", "item"))
     status = R.item_status(R.item_action(F.col("item"))[1])
     return (

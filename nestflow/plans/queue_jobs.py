@@ -62,7 +62,7 @@ def keyset_page(spark: SparkSession, source_dir: str) -> DataFrame:
     a filter and a top-k.
     """
     queue = read_queue(spark, source_dir)
-    start = queue.agg(F.floor((F.min("id") + F.max("id")) / F.lit(2)).cast("bigint")).scalar()
+    start = queue.agg(F.call_function("div", F.min("id") + F.max("id"), F.lit(2))).scalar()
     return B.keyset_page(queue.select("id", "jsn"), "id", start, PAGE_SIZE)
 
 
@@ -79,7 +79,7 @@ def invalid_documents(queue: DataFrame) -> DataFrame:
 def invalid_queue_documents(spark: SparkSession, source_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Write the queue documents that would break a bulk request to a quarantine table."""
     bad = invalid_documents(read_queue(spark, source_dir))
-    return refresh_table(bad, quarantine_path or table_path(spark, QUARANTINE_TABLE))
+    return refresh_table(bad, quarantine_path or table_path(spark, QUARANTINE_TABLE, source_dir))
 
 
 # Reference SQL (DuckDB, tables registered as views under their names) stating

@@ -47,7 +47,7 @@ def item_errors(spark: SparkSession, source_dir: str, reject_path: str | None =
     Item errors never fail the job; the reject table is replaced on every run.
     """
     rows = item_error_rows(classified_log(spark, source_dir))
-    return refresh_table(rows, reject_path or table_path(spark, REJECT_TABLE))
+    return refresh_table(rows, reject_path or table_path(spark, REJECT_TABLE, source_dir))
 
 
 def first_bad_response(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ there the local disk *is* the shared storage.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -24,7 +25,7 @@ TABLES_DIR_CONF = "spark.nestflow.tables.dir"
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.split("[")[0] == "local"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -59,7 +60,10 @@ def tables_dir(spark: SparkSession) -> str:
     return warehouse.rstrip("/") + "/nestflow"
 
 
-def table_path(spark: SparkSession, name: str) -> str:
+def table_path(spark: SparkSession, name: str, source_dir: str | None = None) -> str:
+    """Where a job keeps a table; tables made from different source folders lie apart."""
+    if source_dir is not None:
+        name = f"{name}-{hashlib.sha1(source_dir.rstrip('/').encode()).hexdigest()[:12]}"
     return f"{tables_dir(spark)}/{name}"
 
 

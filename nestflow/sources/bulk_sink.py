@@ -17,6 +17,7 @@ document ids make replays safe (the server refuses them as conflicts).
 
 from __future__ import annotations
 
+import http.client
 import os
 import sys
 import urllib.error
@@ -27,11 +28,10 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from nestflow.sources.tables import refresh_table
 
-RESPONSE_SCHEMA = "batch_id bigint, status int, content string, n_docs bigint, n_lines bigint"
+RESPONSE_SCHEMA = "batch_id bigint, status int, content string, n_docs bigint, n_lines bigint, received_at timestamp"
 
 
 class HttpTransport:
@@ -53,8 +53,11 @@ class HttpTransport:
             with urllib.request.urlopen(request, timeout=self.timeout_s) as response:
                 return response.status, response.read().decode("utf-8", "replace")
         except urllib.error.HTTPError as e:
-            return e.code, e.read().decode("utf-8", "replace")
-        except (urllib.error.URLError, TimeoutError, OSError):
+            try:
+                return e.code, e.read().decode("utf-8", "replace")
+            except (http.client.HTTPException, OSError):
+                return e.code, None
+        except (http.client.HTTPException, OSError):  # a cut-off body, a refused connection, a timeout
             return None, None
 
 
@@ -111,11 +114,11 @@ def _sender(transport, stop_at_first_bad: bool):
                 if stopped:
                     break
                 status, content = transport.send(int(batch_id), payload)
-                rows.append((int(batch_id), status, content, int(n_docs), payload.count("\n")))
+                rows.append((int(batch_id), status, content, int(n_docs), payload.count("\n"), pd.Timestamp.now("UTC")))
                 if stop_at_first_bad and status != 200:
                     stopped = True
-            out = pd.DataFrame(rows, columns=["batch_id", "status", "content", "n_docs", "n_lines"])
-            yield out.astype({"batch_id": "int64", "status": "Int32", "n_docs": "int64", "n_lines": "int64"})
+            out = pd.DataFrame(rows, columns=["batch_id", "status", "content", "n_docs", "n_lines", "received_at"])
+            yield out.astype({"batch_id": "int64", "status": "Int32", "n_docs": "int64", "n_lines": "int64", "received_at": "datetime64[us, UTC]"})
 
     return send_partition
 
@@ -137,7 +140,7 @@ def send_bulk(
         rows = rows.repartitionByRange(parallelism, "batch_id")
     rows = rows.sortWithinPartitions("batch_id")
     responses = rows.mapInPandas(_sender(transport, stop_at_first_bad), RESPONSE_SCHEMA)
-    return refresh_table(responses.withColumn("received_at", F.current_timestamp()), response_path)
+    return refresh_table(responses, response_path)
 
 
 # Executors import nothing from this package: functions and classes defined here

@@ -159,8 +159,8 @@ def test_export_stores_responses_rejects_items_and_stops(spark, sf001, tmp_path)
     transport = FolderTransport(str(tmp_path / "outbox"), answer)
     with pytest.raises(R.BadResponse, match="503"):
         export_jobs.export_documents(spark, sf001, transport=transport, parallelism=1)
-    stored = spark.read.parquet(table_path(spark, export_jobs.RESPONSES_TABLE))
+    stored = spark.read.parquet(table_path(spark, export_jobs.RESPONSES_TABLE, sf001))
     assert sorted((r["batch_id"], r["status"]) for r in stored.collect()) == [(0, 200), (1, 503)]
-    rejects = spark.read.parquet(table_path(spark, export_jobs.REJECT_TABLE)).collect()
+    rejects = spark.read.parquet(table_path(spark, export_jobs.REJECT_TABLE, sf001)).collect()
     assert [(r["batch_id"], r["status"], r["error_type"]) for r in rejects] == [(0, 400, "bad")]
     assert sorted(os.listdir(tmp_path / "outbox")) == ["batch-0.ndjson", "batch-1.ndjson"]
