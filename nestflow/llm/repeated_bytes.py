@@ -15,7 +15,7 @@ most significant digit first and drops whatever is alone in its group after each
 Equal groups are exactly the repeated windows.  Groups are counted and joined, never gathered, so one
 that holds a large part of the corpus spreads over many tasks.
 
-Defined cases: a null text is empty; a text shorter than DEPTH keeps all bytes; a row without an id comes first and is never cut;
+Defined cases: a null text is empty; a text shorter than DEPTH keeps all bytes; a row without an id is neither cut nor compared;
 rows that share an id are cut at the same places, so different texts need different ids.
 """
 
@@ -93,7 +93,7 @@ def stretches(text: bytes) -> tuple[np.ndarray, ...]:
         middle = least[starts]
         left = np.where(middle - DIGIT >= starts, digits[middle - DIGIT], 0)
         right = np.where(middle + 2 * DIGIT <= ends + DEPTH, digits[np.minimum(middle + DIGIT, len(digits) - 1)], 0)
-        sides = ((side >> np.uint64(32)).astype(np.int32) for side in (left, right))
+        sides = ((side >> np.uint64(32)).astype(np.int32) | (side != 0) for side in (left, right))  # 0 only where there is none
         parts.append((digits[middle], starts + at, ends + at, full, *sides))
     return tuple(np.concatenate(column) for column in zip(*parts))
 
@@ -115,44 +115,68 @@ def _stretch_rows(with_place: bool):
     return rows
 
 
+def open_windows(text: bytes, digit: np.ndarray, first: np.ndarray, last: np.ndarray, on_right: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """First digit, hash and place of the windows of one text that another text may hold too.
+
+    The arguments name its stretches that are still to be compared, once for each side that another stretch shares.
+    """
+    order = np.lexsort((digit, last, first))
+    digit, first, last, on_right = digit[order], first[order], last[order], on_right[order]
+    new = np.append(True, (first[1:] != first[:-1]) | (last[1:] != last[:-1]) | (digit[1:] != digit[:-1]))
+    stretch = np.cumsum(new) - 1
+    digit, first, last = digit[new], first[new], last[new]
+    left_shared, right_shared = (np.bincount(stretch, on_right == side) > 0 for side in (False, True))
+    for number in np.unique(first // SLICE_BYTES):
+        at = int(number) * SLICE_BYTES
+        if at + DEPTH > len(text):
+            continue  # places of another text with the same id
+        digits = digit_hashes(np.frombuffer(text, np.uint8)[at : at + SLICE_BYTES + DEPTH - 1])
+        least = _first_least(digits, DEPTH - DIGIT + 1)
+        here = np.flatnonzero((first // SLICE_BYTES == number) & (last - at < len(least)))
+        here = here[digits[least[first[here] - at]].view(np.int64) == digit[here]]
+        times = last[here] - first[here] + 1
+        row = np.repeat(here, times)
+        starts = first[row] - at + np.arange(len(row)) - np.repeat(np.cumsum(times) - times, times)
+        middle = least[first[row] - at]
+        has_left, has_right = starts <= middle - DIGIT, starts + DEPTH >= middle + 2 * DIGIT
+        shared = (~has_left | left_shared[row]) & (~has_right | right_shared[row])
+        yield digit[row[shared]], window_hashes(digits, starts[shared]).view(np.int64), at + starts[shared]
+
+
 def _single_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One row for each window that may be shared, of the stretches that a document still has to compare."""
     for batch in batches:
-        for doc_id, text, compared in zip(batch["id"], as_bytes(batch["text"]), batch["open"]):
-            data = np.frombuffer(text, np.uint8)
-            parts = []
-            for row in compared:
-                digits = digit_hashes(data[row["first"] : row["last"] + DEPTH])
-                starts = np.arange(min(row["last"] - row["first"] + 1, len(digits) + DIGIT - DEPTH))
-                middle = np.flatnonzero(digits.view(np.int64) == row["digit"])
-                if not len(middle) or not len(starts):
-                    continue  # places of another text with the same id
-                has_left, has_right = starts <= middle[0] - DIGIT, starts + DEPTH >= middle[0] + 2 * DIGIT
-                starts = starts[(row["left"] | ~has_left) & (row["right"] | ~has_right)]
-                parts.append(pd.DataFrame({"digit": row["digit"], "window": window_hashes(digits, starts).view(np.int64), "id": doc_id, "first": row["first"] + starts}))
-            if parts:
-                yield pd.concat(parts, ignore_index=True)
+        texts = as_bytes(batch["text"])
+        for a, b in slices(texts):
+            part = batch.iloc[a:b]
+            places = zip(*(part[c] for c in ("digit", "first", "last", "on_right")))
+            found = [(i, *w) for i, text, p in zip(range(a, b), texts[a:b], places) for w in open_windows(text, *p)]
+            if found:
+                digit, window, first = (np.concatenate([f[k] for f in found]) for k in (1, 2, 3))
+                ids = batch["id"].to_numpy()[np.repeat([f[0] for f in found], [len(f[1]) for f in found])]
+                yield pd.DataFrame({"digit": (digit >> 32).astype(np.int32), "window": window, "id": ids, "first": first})
 
 
 def repeated_windows(texts: DataFrame) -> DataFrame:
     """Runs (id, first, last) of windows, by their first byte, that also start earlier; ``texts`` has id and text."""
     kind = texts.schema["id"].dataType.simpleString()
+    texts = texts.filter("id IS NOT NULL")
     digits = texts.mapInPandas(_stretch_rows(False), "digit long").groupBy("digit").agg(F.count("*").alias("n"))
     rows = texts.mapInPandas(_stretch_rows(True), f"digit long, full long, id {kind}, first long, last long, left int, right int")
     left = staged(rows.join(digits.filter("n > 1").select("digit"), "digit"), "stretches")
 
     place = F.struct("id", "first")
     keeper = F.struct("id", "first", "last").alias("keeper")
-    sides = F.array(*(F.struct(F.lit(k).alias("side"), F.any_value(k).alias("value")) for k in ("left", "right"))).alias("sides")
-    earliest = staged(left.groupBy("digit", "full").agg(F.min(keeper).alias("keeper"), F.count("*").alias("n"), sides), "earliest")
+    sides = [F.any_value(side).alias(side) for side in ("left", "right")]
+    earliest = staged(left.groupBy("digit", "full").agg(F.min(keeper).alias("keeper"), F.count("*").alias("n"), *sides), "earliest")
     repeats = left.join(earliest.filter("n > 1"), ["digit", "full"]).filter(place > F.struct("keeper.id", "keeper.first")).select("id", "first", "last")
 
-    beside = earliest.select("digit", "keeper", F.explode("sides").alias("s")).filter("s.value != 0").select("digit", "keeper", "s.*")
-    shared = beside.groupBy("digit", "side", "value").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
-    reaches = [F.max(F.col("side") == side).alias(side) for side in ("left", "right")]
-    several = beside.join(shared, ["digit", "side", "value"]).groupBy("digit", "keeper").agg(*reaches)
-    compared = several.groupBy("keeper.id").agg(F.collect_list(F.struct("digit", "keeper.first", "keeper.last", "left", "right")).alias("open"))
-    windows = staged(texts.join(compared, "id").mapInPandas(_single_windows, f"digit long, window long, id {kind}, first long"), "windows")
+    # One number stands for first digit, side and digit there: chance equals only add windows to compare.
+    beside = earliest.select("digit", "keeper.*", F.posexplode(F.array("left", "right")).alias("side", "value")).filter("value != 0")
+    beside = beside.select(F.xxhash64("digit", "side", "value").alias("key"), "digit", "id", "first", "last", (F.col("side") == 1).alias("on_right"))
+    shared = beside.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
+    places = [F.col(f"open.{c}").alias(c) for c in ("digit", "first", "last", "on_right")]
+    compared = beside.join(shared, "key").groupBy("id").agg(F.collect_list(F.struct("digit", "first", "last", "on_right")).alias("open")).select("id", *places)
+    windows = staged(texts.join(compared, "id").mapInPandas(_single_windows, f"digit int, window long, id {kind}, first long"), "windows")
     first_seen = windows.groupBy("digit", "window").agg(F.min(place).alias("keeper"), F.count("*").alias("n")).filter("n > 1")
     single = windows.join(first_seen, ["digit", "window"]).filter(place > F.col("keeper"))
     return repeats.union(single.select("id", "first", F.col("first").alias("last")))
