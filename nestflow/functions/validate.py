@@ -27,7 +27,7 @@ def _refuse_constant(name: str) -> None:
 def is_strict_json_text(text: str) -> bool:
     """True when ``text`` is exactly one JSON value, white space around it allowed."""
     try:
-        json.loads(text, parse_constant=_refuse_constant)
+        json.loads(text, parse_constant=_refuse_constant, parse_int=str)  # int() refuses very long numbers
     except (ValueError, RecursionError):
         return False
     return True

@@ -188,36 +188,29 @@ def bulk_batches_by_bytes(
 
     def step(acc: Column, r: Column) -> Column:
         starts_new = (acc["used"] > 0) & (acc["used"] + r["size"] > limit)
-        part = F.when(starts_new, acc["part"] + 1).otherwise(acc["part"])
-        used = F.when(starts_new, r["size"]).otherwise(acc["used"] + r["size"])
-        return F.struct(part.alias("part"), used.alias("used"), F.array_append(acc["parts"], part).alias("parts"))
-
-    start = F.struct(
-        F.lit(0).alias("part"), F.lit(0).cast("bigint").alias("used"), F.array().cast("array<int>").alias("parts")
-    )
-    folded = grouped.select("batch_id", "rs", F.aggregate("rs", start, step).alias("f"))
-    tagged = folded.select(
-        "batch_id",
-        F.col("f.part").alias("last_part"),
-        F.transform("rs", lambda r, i: F.struct(r.alias("r"), F.get(F.col("f.parts"), i).alias("part"))).alias("zs"),
-    )
-
-    def one_part(p: Column) -> Column:
-        members = F.filter("zs", lambda z: z["part"] == p)
-        sizes = F.transform(members, lambda z: z["r"]["size"])
-        n_bytes = F.aggregate(sizes, F.lit(0).cast("bigint"), lambda a, b: a + b)
         return F.struct(
-            p.alias("part"),
-            F.size(members).cast("bigint").alias("n_docs"),
-            F.element_at(members, 1)["r"]["id"].alias("first_id"),
-            F.element_at(members, -1)["r"]["id"].alias("last_id"),
-            n_bytes.alias("n_bytes"),
-            (n_bytes > limit).alias("over_limit"),
-            F.array_join(F.transform(members, lambda z: z["r"]["text"]), "").alias("payload"),
+            (acc["seen"] + 1).alias("seen"),
+            F.when(starts_new, r["size"]).otherwise(acc["used"] + r["size"]).alias("used"),
+            F.when(starts_new, F.array_append(acc["starts"], acc["seen"] + 1)).otherwise(acc["starts"]).alias("starts"),
         )
 
-    parts = tagged.select("batch_id", F.explode(F.transform(F.sequence(F.lit(0), F.col("last_part")), one_part)).alias("p"))
-    return parts.select("batch_id", "p.*")
+    # Places of the records that start a part, from 1.
+    start = F.struct(F.lit(0).alias("seen"), F.lit(0).cast("bigint").alias("used"), F.array(F.lit(1)).alias("starts"))
+    folded = grouped.select("batch_id", "rs", F.aggregate("rs", start, step, lambda acc: acc["starts"]).alias("starts"))
+    parts = folded.select("batch_id", "rs", "starts", F.posexplode("starts").alias("part", "start"))
+    end = F.coalesce(F.get("starts", F.col("part") + 1), F.size("rs") + 1)
+    members = parts.select("batch_id", "part", F.slice("rs", F.col("start"), end - F.col("start")).alias("members"))
+    n_bytes = F.aggregate("members", F.lit(0).cast("bigint"), lambda total, r: total + r["size"])
+    return members.select(
+        "batch_id",
+        "part",
+        F.size("members").cast("bigint").alias("n_docs"),
+        F.element_at("members", 1)["id"].alias("first_id"),
+        F.element_at("members", -1)["id"].alias("last_id"),
+        n_bytes.alias("n_bytes"),
+        (n_bytes > limit).alias("over_limit"),
+        F.array_join(F.col("members.text"), "").alias("payload"),
+    )
 
 
 def batch_manifest(df: DataFrame, id_col: str = "id", batch_size: int = 1000) -> DataFrame:

@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nestflow.operators.nesting import fits_broadcast
+
+BAD_KEYS_BROADCAST_MAX_ROWS = 100_000
+
 
 class KeyViolation(ValueError):
     """A key column holds a null or a repeated value."""
@@ -31,12 +35,14 @@ def require_unique_key(df: DataFrame, key: str, table: str) -> None:
 def key_violation_details(df: DataFrame, key: str) -> DataFrame:
     """Null or repeated keys with n_rows and n_distinct_rows (distinct whole rows).
 
-    Whole rows are counted first with one aggregation over all columns, so exact
-    copies collapse map-side before any shuffle; a second aggregation by key then
-    sums the rows and counts the distinct ones.  Nulls compare equal to nulls.
+    The bad keys are found from the key column alone, and only their rows are
+    compared whole: in a sound table no other column is read.  The bad keys are
+    broadcast when they are few, so that sound rows are never shuffled.  Exact
+    copies collapse map-side before the shuffle.  Nulls compare equal to nulls.
     """
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    per_key = per_row.groupBy(key).agg(
-        F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct_rows")
-    )
-    return per_key.where(F.col(key).isNull() | (F.col("n_rows") > 1))
+    bad = key_violations(df, key).select(F.col(key).alias("_bad_key"))
+    if fits_broadcast(bad, BAD_KEYS_BROADCAST_MAX_ROWS):
+        bad = F.broadcast(bad)
+    suspects = df.join(bad, df[key].eqNullSafe(bad["_bad_key"]), "left_semi")
+    per_row = suspects.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return per_row.groupBy(key).agg(F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct_rows"))

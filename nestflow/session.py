@@ -67,6 +67,12 @@ def table_path(spark: SparkSession, name: str, source_dir: str | None = None) ->
     return f"{tables_dir(spark)}/{name}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists, in whatever file system it names."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint folder for one run of one step."""
     base = ensure_checkpoint_dir(spark).rstrip("/")

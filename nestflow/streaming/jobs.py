@@ -9,6 +9,7 @@ run continue where the last one stopped.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from nestflow.operators import batching as B
 from nestflow.operators import responses as R
 from nestflow.plans.documents import PostDocuments
-from nestflow.session import table_path
+from nestflow.session import path_exists, table_path
 from nestflow.sources.bulk_sink import FolderTransport, send_bulk
 from nestflow.sources.tables import (
     QUEUE_SCHEMA,
@@ -156,8 +157,6 @@ def stream_tweet_documents(spark: SparkSession, source_dir: str, max_files_per_t
     posts_stream = stream_table(spark, source_dir, "tweets", declared, max_files_per_trigger)
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        if batch.limit(1).count() == 0:
-            return
         batch.write.mode("overwrite").parquet(f"{posts_path}/epoch={epoch}")
         staged = spark.read.parquet(posts_path).where(F.col("epoch") <= epoch).select(*declared)
         new_ids = spark.read.parquet(f"{posts_path}/epoch={epoch}").select(F.col("id").alias("_new"))
@@ -180,21 +179,28 @@ def stream_queue_export(spark: SparkSession, source_dir: str, transport=None) ->
     ``transport`` (by default a folder transport with one folder per
     micro-batch, since documents of one id range may arrive in two
     micro-batches), stores the responses and the failed items under its batch
-    id, and stops the stream at a bad response.
+    id, and stops the stream at a bad response.  When the stream starts again it
+    repeats that micro-batch without the requests already accepted, and adds
+    the new responses to the earlier ones.  Actions carry the queue id, so the
+    server refuses a document that a lost executor sent before.
     Returns epoch, batch_id, n_docs, status and class of every stored response.
     """
     base = stream_location(spark, "queue_export", source_dir)
     queue = stream_table(spark, source_dir, "doc_queue", QUEUE_SCHEMA)
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        if batch.limit(1).count() == 0:
-            return
-        requests = B.bulk_batches(batch.select("id", "jsn"), "id", "jsn", EXPORT_INDEX, BATCH_SIZE, first_id=1)
+        requests = B.bulk_batches(
+            batch.select("id", "jsn"), "id", "jsn", EXPORT_INDEX, BATCH_SIZE, first_id=1, id_action_col="id"
+        )
+        log, attempt = f"{base}/responses/epoch={epoch}", uuid.uuid4().hex
+        if path_exists(spark, log):
+            earlier = R.classify_responses(spark.read.parquet(log).withColumn("sent_at", F.col("received_at")))
+            requests = requests.join(earlier.where("class != 'bad_response'"), "batch_id", "left_anti")
         sender = transport or FolderTransport(f"{base}/outbox/epoch={epoch}")
-        responses = send_bulk(requests, sender, f"{base}/responses/epoch={epoch}")
+        responses = send_bulk(requests, sender, f"{log}/attempt={attempt}")
         classified = R.classify_responses(responses.withColumn("sent_at", F.col("received_at")))
         failed = R.item_errors(R.failed_items(classified))
-        failed.drop("error_value").write.mode("overwrite").parquet(f"{base}/rejects/epoch={epoch}")
+        failed.drop("error_value").write.parquet(f"{base}/rejects/epoch={epoch}/attempt={attempt}")
         R.raise_on_bad_response(classified)
 
     _run(queue.writeStream.foreachBatch(apply), f"{base}/checkpoint")

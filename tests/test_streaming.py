@@ -4,14 +4,21 @@ from __future__ import annotations
 
 import json
 import os
+import sys
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark import cloudpickle
+from pyspark.errors import StreamingQueryException
 
 from nestflow.plans import queue_jobs, response_jobs
 from nestflow.streaming import jobs as S
 from plain_builders import build_documents, canonical
 
+# Executors don't import this file: the transport defined here travels with the task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 TABLES = ["tweets", "accounts", "tweet_mentions", "tweet_hashtags", "hashtags", "countries", "doc_queue", "bulk_responses"]
 
 
@@ -90,3 +97,39 @@ def test_stream_response_jobs_match_batch_jobs(spark, sf01, tmp_path):
     got = {(r["minute"], r["class"]): r["n_responses"] for r in S.response_classes_per_minute(spark, folder).collect()}
     assert got == dict(minutes)
 
+
+
+class _RefusesOnce:
+    """Writes down every request and answers one batch with status 503 while a marker file exists."""
+
+    def __init__(self, folder: str, refused: int):
+        self.folder, self.refused = folder, refused
+
+    def send(self, batch_id: int, payload: str) -> tuple[int, str]:
+        with open(f"{self.folder}/sent", "a") as f:
+            f.write(f"{batch_id}\n")
+        if batch_id == self.refused and os.path.exists(f"{self.folder}/down"):
+            return 503, "busy"
+        return 200, '{"errors":false,"items":[]}'
+
+
+def test_stream_queue_export_sends_only_what_was_not_accepted(spark, sf01, tmp_path):
+    folder = str(tmp_path / "src")
+    _append(_arriving_copy(sf01, folder, "doc_queue"), 0, pq.read_table(f"{sf01}/doc_queue.parquet"))
+    (tmp_path / "down").touch()
+    transport = _RefusesOnce(str(tmp_path), 1)
+    with pytest.raises(StreamingQueryException):
+        S.stream_queue_export(spark, folder, transport)
+    (tmp_path / "down").unlink()
+    log = S.stream_queue_export(spark, folder, transport).collect()
+    batches = {r["batch_id"] for r in queue_jobs.queue_bulk_batches(spark, sf01).select("batch_id").collect()}
+    sent = Counter(int(line) for line in (tmp_path / "sent").read_text().split())
+    assert sent == Counter(batches) + Counter([1])
+    assert Counter((r["batch_id"], r["status"]) for r in log) == Counter((b, 200) for b in batches) + Counter([(1, 503)])
+
+
+def test_streams_over_empty_tables_return_no_rows(spark, sf001, tmp_path):
+    for table, job in (("tweets", S.stream_tweet_documents), ("doc_queue", S.stream_queue_export)):
+        folder = str(tmp_path / table)
+        _append(_arriving_copy(sf001, folder, table), 0, pq.read_table(f"{sf001}/{table}.parquet").slice(0, 0))
+        assert job(spark, folder).collect() == []
