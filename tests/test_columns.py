@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nestflow.functions import clean_text, json_timestamp, point_coordinates, to_sparse_json, wkt_to_geojson_text
+from nestflow.functions.validate import is_strict_json_text
 from nestflow.plans import column_jobs
 from plain_builders import canonical, rows, wkt_geojson
 
@@ -133,3 +134,8 @@ def test_point_coordinates_skip_other_shapes(spark):
     df = spark.createDataFrame([("POINT(1 2)",), ("POINT Z(1 2 3)",), ("LINESTRING(0 0,1 1)",), (None,)], "w string")
     got = [r[0] for r in df.select(point_coordinates("w")).collect()]
     assert [tuple(g) if g else None for g in got] == [(1.0, 2.0), None, None, None]
+
+
+def test_json_numbers_may_have_any_length():
+    assert is_strict_json_text("9" * 5000)
+    assert not is_strict_json_text("9" * 5000 + "x")
