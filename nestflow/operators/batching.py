@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nestflow.functions.bulk import bulk_record
-from nestflow.session import ensure_checkpoint_dir, scratch_path
+from nestflow.session import scratch_path
 
 
 def _check_batch_size(batch_size: int) -> None:
@@ -24,6 +24,26 @@ def _check_batch_size(batch_size: int) -> None:
         raise ValueError(f"batch_size must be at least 1, got {batch_size}")
 
 
+def _numbered(rows: DataFrame, order_col: str, id_col: str, num_partitions: int, path: str) -> DataFrame:
+    """Write ``rows``, which have a unique ``_row``, in order to ``path`` and number them as read back."""
+    key = F.col(order_col).asc_nulls_first()
+    # monotonically_increasing_id is (partition index << 33) + row index in the partition.
+    (
+        rows.repartitionByRange(num_partitions, key, F.col("_row"))
+        .sortWithinPartitions(key, F.col("_row"))
+        .withColumn("_place", F.monotonically_increasing_id())
+        .write.parquet(path)
+    )
+    part = F.shiftright("_place", 33)
+    placed = rows.sparkSession.read.parquet(path).withColumn("_part", part)
+    counts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select("_part", F.coalesce(before, F.lit(0)).alias("_offset"))
+    place = F.col("_place") - F.shiftleft("_part", 33)
+    numbered = placed.join(F.broadcast(offsets), "_part").withColumn(id_col, (F.col("_offset") + place + 1).cast("bigint"))
+    return numbered.drop("_part", "_place", "_offset")
+
+
 def dense_ids(
     df: DataFrame,
     order_col: str,
@@ -31,6 +51,7 @@ def dense_ids(
     num_partitions: int | None = None,
     rows_per_partition: int = 1_000_000,
     materialize: bool = True,
+    scratch: str | None = None,
 ) -> DataFrame:
     """Add ``id_col`` numbering every row 1..N, ascending by ``order_col`` (nulls first).
 
@@ -38,58 +59,35 @@ def dense_ids(
     order.  The numbering runs in parallel and is a deterministic function of
     one fixed copy of the input, so a retried task recomputes the same numbers:
 
-    1. the input is written once to the checkpoint folder (unless
-       ``materialize`` is false because ``df`` is already a plain scan), so an
-       expensive plan above it runs only once and every later pass reads the
-       same rows in the same order;
-    2. each row gets a unique tie-breaker from its position in that copy, and
-       Spark's range partitioner splits the rows on (``order_col``,
-       tie-breaker) into partitions of about ``rows_per_partition`` rows, sorted
-       within each partition.  The tie-breaker lets a key held by a third of all
+    1. the input is written once, each row with its place in that copy.  With
+       ``materialize`` false (``df`` is a plain scan of few columns) the input
+       itself is the fixed copy;
+    2. only keys and places are put in order: Spark's range partitioner splits
+       them into partitions of about ``rows_per_partition`` such pairs, sorted
+       within each partition.  The place lets a key held by a third of all
        rows, or a block of exact copies, span many partitions;
-    3. that partitioned, sorted copy is checkpointed, which fixes which rows sit
-       in which partition and in what order;
-    4. a row's place in its partition comes from Spark's partition-local row
-       index; rows per partition (one small row per partition) become running
-       offsets that are broadcast.
+    3. the ordered pairs are written, which fixes their order, and a pair's
+       number is its place in its partition plus the rows in earlier partitions
+       (one small row per partition, broadcast);
+    4. the numbers are joined to the rows by place, a key without hot values.
 
     No window or sort runs over the whole table, so nothing funnels through
-    one task, and there is no cap on the number of partitions.
+    one task, and there is no cap on the number of partitions.  The copies lie in
+    ``scratch``, by default a new folder under the checkpoint folder; the result
+    reads them.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
+    scratch = scratch or scratch_path(spark, "numbering")
+    df = df.withColumn("_row", F.monotonically_increasing_id())
     if materialize:
-        path = scratch_path(spark, "numbering")
-        df.write.parquet(path)
-        df = spark.read.parquet(path)
-
-    n_rows = df.count()
+        df.write.parquet(f"{scratch}/rows")
+        df = spark.read.parquet(f"{scratch}/rows")
     if num_partitions is None:
         default = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        num_partitions = max(default, -(-n_rows // rows_per_partition))
-    key = F.col(order_col).asc_nulls_first()
-    ranged = (
-        df.withColumn("_tie", F.monotonically_increasing_id())
-        .repartitionByRange(max(1, num_partitions), key, F.col("_tie"))
-        .sortWithinPartitions(key, F.col("_tie"))
-        .checkpoint(eager=True)
-    )
-    # monotonically_increasing_id is (partition index << 33) + row index in the partition.
-    part = F.spark_partition_id()
-    placed = ranged.withColumn("_part", part).withColumn(
-        "_pos", F.monotonically_increasing_id() - F.shiftleft(part.cast("bigint"), 33)
-    )
-    counts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-    )
-    numbered = placed.join(F.broadcast(offsets), "_part").withColumn(
-        id_col, (F.col("_offset") + F.col("_pos") + F.lit(1)).cast("bigint")
-    )
-    return numbered.drop("_tie", "_part", "_pos", "_offset")
+        num_partitions = max(default, -(-df.count() // rows_per_partition))
+    keys = df.select(order_col, "_row") if materialize else df
+    numbers = _numbered(keys, order_col, id_col, num_partitions, f"{scratch}/numbers")
+    return (df.join(numbers.select("_row", id_col), "_row") if materialize else numbers).drop("_row")
 
 
 def id_bounds(df: DataFrame, id_col: str = "id") -> DataFrame:

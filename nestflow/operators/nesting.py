@@ -6,7 +6,7 @@ filters to the scans and shares shuffles between them:
 * :func:`resolve_bridge` resolves link rows to their dimension (inner join);
 * :func:`collect_distinct_objects` / :func:`collect_distinct_values` fold the
   resolved links of one key into a sorted array of distinct values;
-* :func:`attach_children` / :func:`require_children` attach those arrays;
+* :func:`attach_children` attaches those arrays;
 * :func:`attach_lookup` adds many-to-one lookups, broadcasting only a side whose
   row count was checked;
 * :func:`embed_parent` embeds the document of a parent row one level deep.
@@ -25,11 +25,6 @@ def nest_columns(fields: Sequence[tuple[str, Column | str]]) -> Column:
     return F.struct(*[(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in fields])
 
 
-def filter_roots(df: DataFrame, parent_col: str = "parent_id") -> DataFrame:
-    """Rows without a parent."""
-    return df.where(F.col(parent_col).isNull())
-
-
 def resolve_bridge(bridge: DataFrame, dim: DataFrame, bridge_key: str, dim_key: str) -> DataFrame:
     """Link rows joined to their dimension row; null and dangling links drop out.
 
@@ -67,12 +62,6 @@ def attach_children(df: DataFrame, children: DataFrame, key: str, child_key: str
     return df.join(c, df[key] == c["_child_key"], "left").drop("_child_key")
 
 
-def require_children(df: DataFrame, children: DataFrame, key: str, child_key: str) -> DataFrame:
-    """Inner join of a per-key child table: rows without children drop out."""
-    c = children.withColumnRenamed(child_key, "_child_key")
-    return df.join(c, df[key] == c["_child_key"], "inner").drop("_child_key")
-
-
 def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows (stops reading after max_rows + 1)."""
     return df.limit(max_rows + 1).count() <= max_rows

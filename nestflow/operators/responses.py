@@ -113,9 +113,10 @@ def failed_items(classified: DataFrame, action_mode: str = "any") -> DataFrame:
     without an action key or a status are skipped.
     """
     keep = [c for c in classified.columns if c not in ("status", "content", "body", "class")]
-    exploded = classified.where(F.col("class") == "item_errors").select(
-        *keep, F.posexplode(items_of("body")).alias("item_pos", "item")
-    )
+    # A filter on the class would be pushed below the parsed body and parse every body again.  The outer
+    # form gives other responses one row without an item, which the last filter drops.
+    items = F.when(F.col("class") == "item_errors", items_of("body"))
+    exploded = classified.select(*keep, F.posexplode_outer(items).alias("item_pos", "item"))
     action, obj = item_action(F.col("item"), action_mode)
     status = item_status(obj)
     rows = exploded.select(

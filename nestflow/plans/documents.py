@@ -12,13 +12,14 @@ Null members are left out at every depth.  Only an original post (null
 ``parent_id``) with at least one resolvable mention and one resolvable hashtag
 is ever embedded as a parent, and nesting is one level deep.
 
-Plan shape: the mention and hashtag links are joined to their dimensions and
-aggregated per post first, so a post's mentions and hashtags never multiply each
-other.  Both aggregates come out hash-partitioned by post id, and the posts are
-joined to them on that same key.  Authors join by shuffle (adaptive skew
-handling splits celebrity authors), countries by a broadcast whose row count is
-checked.  Parents are embedded by a second join in which the many rows without a
-parent are spread by their own id instead of piling onto a null key.
+Plan shape: authors and countries are joined while the post rows are still thin,
+authors by shuffle (adaptive skew handling splits celebrity authors), countries
+by a broadcast whose row count is checked.  The mention and hashtag links are
+joined to their dimensions and aggregated per post, so a post's mentions and
+hashtags never multiply each other, and both aggregates join the posts on the id
+they are partitioned by.  A build of all posts writes these rows once and reads
+them twice, as posts and as parents.  In the join that embeds the parents, the
+many rows without one are spread by their own id instead of piling onto a null key.
 """
 
 from __future__ import annotations
@@ -42,6 +43,7 @@ from nestflow.operators.nesting import (
     nest_columns,
     resolve_bridge,
 )
+from nestflow.session import scratch_path
 
 # Profile fields of an account document, in output order; the first three are text.
 ACCOUNT_FIELDS = ["screen_name", "name", "description", "followers_count", "friends_count", "statuses_count"]
@@ -108,12 +110,14 @@ class PostDocuments:
     """Builds the document tables from the six source DataFrames.
 
     ``tables`` maps accounts, tweets, tweet_mentions, tweet_hashtags, hashtags and
-    countries to DataFrames with their declared columns.  Every property is a
-    lazy DataFrame; nothing runs until an action or a write.
+    countries to DataFrames with their declared columns.  A build of all posts
+    writes their rows to ``scratch``, by default a new folder under the
+    checkpoint folder; everything else is lazy.
     """
 
     tables: dict[str, DataFrame]
     check_account_key: bool = True
+    scratch: str | None = None
     _checked: bool = field(default=False, init=False, repr=False)
 
     def _check(self) -> None:
@@ -154,14 +158,14 @@ class PostDocuments:
             ids = t.select(F.col("id").alias("_only"))
             mentions = mentions.join(ids, mentions["tweet_id"] == ids["_only"], "left_semi")
             hashtags = hashtags.join(ids, hashtags["tweet_id"] == ids["_only"], "left_semi")
-        rows = attach_children(t, mentions, "id", "tweet_id")
-        rows = attach_children(rows, hashtags, "id", "tweet_id")
         authors = self.profiles.withColumnRenamed("profile", "author")
-        rows = attach_lookup(rows, authors, "author_id", "id")
+        rows = attach_lookup(t, authors, "author_id", "id")
         countries = self.tables["countries"].select(
             "id", F.col("code").alias("country_code"), F.col("name").alias("country_name")
         )
         rows = attach_lookup(rows, countries, "country_id", "id", broadcast_max_rows=COUNTRY_BROADCAST_MAX_ROWS)
+        rows = attach_children(rows, mentions, "id", "tweet_id")
+        rows = attach_children(rows, hashtags, "id", "tweet_id")
         return rows.select(
             F.col("id").alias("tweet_id"),
             "parent_id",
@@ -178,6 +182,14 @@ class PostDocuments:
             "country_name",
         )
 
+    @cached_property
+    def written_post_rows(self) -> DataFrame:
+        """The rows of all posts, written once and read back."""
+        rows = self.post_rows()
+        path = f"{self.scratch or scratch_path(rows.sparkSession, 'posts')}/posts"
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
     def roots(self, require_links: bool = True, among: DataFrame | None = None) -> DataFrame:
         """(tweet_id, root) for originals; with ``require_links`` only those with a mention and a hashtag.
 
@@ -202,15 +214,15 @@ class PostDocuments:
 
         ``roots`` may supply an already written (tweet_id, root) table.
         """
-        rows = self.post_rows(tweets, only_their_links=tweets is not None)
-        if roots is not None:
+        if roots is None and tweets is None:
+            # The parents are some of the same rows; Spark would run all their joins again for that side.
+            rows = self.written_post_rows
+            parents = roots_of(rows, require_links)
+        else:
+            rows = self.post_rows(tweets, only_their_links=tweets is not None)
             parents = roots
-        elif tweets is not None:
+        if parents is None:
             parents = self.roots(require_links, among=tweets.select("parent_id").where(F.col("parent_id").isNotNull()))
-        else:
-            # Over the whole table the roots are a filter of the same enriched rows,
-            # so the link aggregates and lookups are planned once.
-            parents = roots_of(rows, require_links)
         with_parent = embed_parent(rows, parents, "parent_id", "tweet_id", "root", "parent", spread_col="tweet_id")
         return with_parent.select(
             "tweet_id", "happended_at_ts", nest_columns([(f, f) for f in DOCUMENT_FIELDS]).alias("doc")

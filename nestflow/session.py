@@ -18,6 +18,8 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -77,3 +79,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint folder for one run of one step."""
     base = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{base}/nestflow-{name}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A fresh scratch folder for a build that writes its result elsewhere; removed when the block ends."""
+    path = scratch_path(spark, name)
+    try:
+        yield path
+    finally:
+        place = spark._jvm.org.apache.hadoop.fs.Path(path)
+        place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)

@@ -28,6 +28,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from nestflow.sources.tables import refresh_table
 
@@ -143,6 +144,22 @@ def send_bulk(
     return refresh_table(responses, response_path)
 
 
+def store_bulk(batches: DataFrame, outbox_path: str, response_path: str) -> DataFrame:
+    """Write every request to a table instead of sending it, and return stored responses that accept them.
+
+    Spark writes both tables, so they can lie in any storage that it reaches.
+    """
+    outbox = refresh_table(batches.select("batch_id", "payload", "n_docs"), outbox_path)
+    created = F.array_join(F.array_repeat(F.lit('{"create":{"status":201}}'), F.col("n_docs").cast("int")), ",")
+    content = F.concat(F.lit('{"took":1,"errors":false,"items":['), created, F.lit("]}"))
+    n_lines = F.length("payload") - F.length(F.replace("payload", F.lit("\n"), F.lit("")))
+    responses = outbox.select(
+        "batch_id", F.lit(200).alias("status"), content.alias("content"), "n_docs",
+        n_lines.cast("bigint").alias("n_lines"), F.current_timestamp().alias("received_at"),
+    )
+    return refresh_table(responses, response_path)
+
+
 # Executors import nothing from this package: functions and classes defined here
 # travel with the task.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

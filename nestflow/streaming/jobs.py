@@ -18,7 +18,7 @@ from nestflow.operators import batching as B
 from nestflow.operators import responses as R
 from nestflow.plans.documents import PostDocuments
 from nestflow.session import path_exists, table_path
-from nestflow.sources.bulk_sink import FolderTransport, send_bulk
+from nestflow.sources.bulk_sink import send_bulk, store_bulk
 from nestflow.sources.tables import (
     QUEUE_SCHEMA,
     RESPONSES_SCHEMA,
@@ -176,10 +176,9 @@ def stream_queue_export(spark: SparkSession, source_dir: str, transport=None) ->
 
     Each micro-batch packs its documents by the queue numbering (batch b holds
     ids 1000*b + 1 .. 1000*b + 1000), sends every request once through
-    ``transport`` (by default a folder transport with one folder per
-    micro-batch, since documents of one id range may arrive in two
-    micro-batches), stores the responses and the failed items under its batch
-    id, and stops the stream at a bad response.  When the stream starts again it
+    ``transport`` (without one the requests go to a table per micro-batch, for a
+    later load, and count as accepted), stores the responses and the failed items
+    under its batch id, and stops the stream at a bad response.  When the stream starts again it
     repeats that micro-batch without the requests already accepted, and adds
     the new responses to the earlier ones.  Actions carry the queue id, so the
     server refuses a document that a lost executor sent before.
@@ -196,8 +195,10 @@ def stream_queue_export(spark: SparkSession, source_dir: str, transport=None) ->
         if path_exists(spark, log):
             earlier = R.classify_responses(spark.read.parquet(log).withColumn("sent_at", F.col("received_at")))
             requests = requests.join(earlier.where("class != 'bad_response'"), "batch_id", "left_anti")
-        sender = transport or FolderTransport(f"{base}/outbox/epoch={epoch}")
-        responses = send_bulk(requests, sender, f"{log}/attempt={attempt}")
+        if transport is None:
+            responses = store_bulk(requests, f"{base}/outbox/epoch={epoch}/attempt={attempt}", f"{log}/attempt={attempt}")
+        else:
+            responses = send_bulk(requests, transport, f"{log}/attempt={attempt}")
         classified = R.classify_responses(responses.withColumn("sent_at", F.col("received_at")))
         failed = R.item_errors(R.failed_items(classified))
         failed.drop("error_value").write.parquet(f"{base}/rejects/epoch={epoch}/attempt={attempt}")

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import json
+import os
 from collections import Counter
+from urllib.parse import urlparse
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from nestflow.operators.keys import KeyViolation
 from nestflow.plans import document_jobs
+from nestflow.session import ensure_checkpoint_dir
+from nestflow.sources.tables import SOURCE_SCHEMAS
 from plain_builders import account_doc, build_documents, canonical, rows
 
 
@@ -60,12 +65,44 @@ def test_account_documents(spark, sf01):
         assert list(doc) == list(expected[i])
 
 
-def test_build_refuses_repeated_account_ids(spark, odd):
-    ids = pq.read_table(f"{odd}/accounts.parquet", columns=["id"]).column("id").to_pylist()
-    if len(ids) == len(set(ids)) and None not in ids:
-        pytest.skip("odd accounts have a clean key")
+@pytest.mark.parametrize("extra_id", [None, "repeated"])
+def test_build_refuses_bad_account_ids(spark, sf001, tmp_path, extra_id):
+    """The accounts table gets one more row, made up for the test."""
+    for name in SOURCE_SCHEMAS:
+        table = pq.read_table(f"{sf001}/{name}.parquet")
+        if name == "accounts":
+            row = table.slice(0, 1)
+            if extra_id is None:
+                row = row.set_column(row.schema.get_field_index("id"), "id", pa.nulls(1, pa.int64()))
+            table = pa.concat_tables([table, row])
+        pq.write_table(table, tmp_path / f"{name}.parquet")
     with pytest.raises(KeyViolation):
-        document_jobs.tweet_documents(spark, odd)
+        document_jobs.tweet_documents(spark, str(tmp_path))
+
+
+def test_root_documents(spark, sf001):
+    embedded = {canonical(doc["parent"]) for _, doc in build_documents(sf001) if "parent" in doc}
+    roots = _spark_docs(document_jobs.root_documents(spark, sf001))
+    assert embedded and embedded <= {doc for _, doc in roots}
+    mentioned, tagged = ({r["tweet_id"] for r in job(spark, sf001).collect()} for job in (document_jobs.mentions_by_tweet, document_jobs.hashtags_by_tweet))
+    originals = {t["id"] for t in rows(sf001, "tweets") if t["parent_id"] is None}
+    assert {tweet_id for tweet_id, _ in roots} == originals & mentioned & tagged
+
+
+def test_posts_are_joined_once_and_no_scratch_is_left(spark, sf001):
+    texts = document_jobs._builder(spark, sf001).document_texts()
+    read = {f.rsplit("/", 2)[-2] for f in texts.inputFiles()}
+    assert read == {"posts"}  # the rows written once, not the source tables
+    scratch = urlparse(ensure_checkpoint_dir(spark)).path
+    before = set(os.listdir(scratch))
+    document_jobs.tweet_documents(spark, sf001)
+    assert set(os.listdir(scratch)) == before
+
+
+def test_builds_of_two_folders_stay_apart(spark, sf001, odd):
+    first = document_jobs.tweet_documents(spark, sf001)
+    document_jobs.tweet_documents(spark, odd)
+    assert _spark_docs(first) == _expected(sf001)
 
 
 def test_mentions_and_hashtags_by_tweet(spark, sf01):

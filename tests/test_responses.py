@@ -85,6 +85,11 @@ def test_failed_items_under_any_action(log):
     assert errors[2] is None
 
 
+def test_failed_items_parse_each_body_once(log):
+    plan = R.failed_items(R.classify_responses(log))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("posexplode") == 1 and not any("Filter" in line and "sha2" in line for line in plan.splitlines())
+
+
 def test_failed_items_under_index_only(log):
     rows = R.failed_items(R.classify_responses(log), action_mode="index").collect()
     assert sorted((r["item_pos"], r["action"], r["status"]) for r in rows) == [(2, "index", 200), (3, "index", 409)]
@@ -147,6 +152,15 @@ def test_folder_paths():
         local_folder("hdfs://nn/x")
 
 
+def test_export_without_a_server(spark, sf001):
+    sent = {r["batch_id"]: r for r in export_jobs.tweet_bulk_export(spark, sf001).collect()}
+    batches = {r["batch_id"]: r["n_docs"] for r in export_jobs.tweet_bulk_batches(spark, sf001).collect()}
+    assert {b: r["n_docs"] for b, r in sent.items()} == batches
+    assert all(r["n_lines"] == 2 * r["n_docs"] for r in sent.values())
+    stored = R.classify_responses(spark.read.parquet(table_path(spark, export_jobs.RESPONSES_TABLE, sf001)))
+    assert {r["class"] for r in stored.collect()} == {"ok"}
+
+
 def test_export_stores_responses_rejects_items_and_stops(spark, sf001, tmp_path):
     def answer(batch_id, payload):
         # A made-up server: one failed item in batch 0, batch 1 refused.
