@@ -55,9 +55,10 @@ def notices(files: DataFrame, templates: DataFrame, min_cosine: float = MIN_COSI
     vocabulary = sorted(row[0] for row in notices_.select(F.explode("terms")).distinct().collect())  # as many words as the templates have
     known = F.array(*[F.lit(w) for w in vocabulary])
 
-    found = lines.select(F.array_intersect("terms", known).alias("shared"))
-    n_lines = found.count()
-    having = {r["term"]: r["n"] for r in found.select(F.explode("shared").alias("term")).groupBy("term").agg(F.count("*").alias("n")).collect()}
+    # No word is empty, so an empty one added to each line counts the lines in the same pass.
+    met = lines.select(F.explode(F.array_append(F.array_intersect("terms", known), "")).alias("term"))
+    having = {r["term"]: r["n"] for r in met.groupBy("term").agg(F.count("*").alias("n")).collect()}
+    n_lines = having.get("", 0)
     rarity = lambda n: log((1 + n_lines) / (1 + n)) + 0.01
     weights = F.create_map(*[x for w in vocabulary for x in (F.lit(w), F.lit(rarity(having.get(w, 0))))])
     square = lambda terms: F.aggregate(terms, F.lit(0.0), lambda total, w: total + F.pow(weights[w], F.lit(2.0)))
