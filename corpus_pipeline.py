@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from nestflow.llm import decontamination, near_duplicates, packing, quality_rules, repeated_lines
 from nestflow.session import scratch_path
 
+NEAR_DUPLICATE_PERCENT = 80
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
@@ -35,7 +37,7 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
-    copies = near_duplicates.near_duplicate_components(docs).filter("NOT kept").select("doc_id")
+    copies = near_duplicates.near_duplicate_components(docs, NEAR_DUPLICATE_PERCENT).filter("NOT kept").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -1,14 +1,15 @@
 """Near duplicates by MinHash with tensored banding.
 
-A text is the set of its distinct five-word shingles.  Sixteen small collections of four minhashes are
-computed per set, and a table key joins two of them, so 64 minhashes give the 120 tables of eight that
-would otherwise take 960.  Texts that share a key in any table form a family; within a family all sets
+A text is the set of its distinct five-word shingles.  Small collections of four minhashes are computed
+per set, and a table key joins two of them, so the 64 minhashes of sixteen collections give the 120
+tables of eight that would otherwise take 960.  Texts that share a key in any table form a family; within a family all sets
 are compared in full and linked at the wanted similarity, and linked texts form a component.
 
 Equal sets are collapsed before any table is built.  A large family is split into blocks, and every
 pair of blocks is compared as one matrix product, so no task holds more than two blocks and no pairs
-are written out.  At a similarity of 0.85 two texts share no table with a probability of about 1e-4,
-and a component is only split when all links between its parts are missed.
+are written out.  The lower the wanted similarity, the more collections are computed, so that two texts
+which just reach it share no table with a probability of MOST_MISSED at most.  A component is only split
+when all links between its parts are missed.
 
 Defined cases: a text without words is linked with nothing; a row without an id stands alone and is
 kept; rows that share an id count as one document.
@@ -29,14 +30,21 @@ from nestflow.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 85
-COLLECTIONS = 16
+MOST_MISSED = 2e-4
 COLLECTION_HASHES = 4
 BLOCK_DOCUMENTS = 512
 _MATRIX_COLUMNS = 4096
 
-_draw = np.random.default_rng(64)
-_FACTORS = _draw.integers(1, 2**63, COLLECTIONS * COLLECTION_HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_SHIFTS = _draw.integers(0, 2**63, COLLECTIONS * COLLECTION_HASHES, dtype=np.uint64)
+
+def collections_for(percent: int) -> int:
+    """How many collections find all but MOST_MISSED of the pairs that are just similar enough."""
+    equal = (percent / 100) ** COLLECTION_HASHES
+    if not equal:
+        raise ValueError("texts that share nothing cannot be found by their minhashes")
+    n = 2
+    while (1 - equal) ** n + n * equal * (1 - equal) ** (n - 1) > MOST_MISSED:
+        n += 1
+    return n
 
 
 def shingle_sets(texts: list[bytes], size: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -51,21 +59,28 @@ def shingle_sets(texts: list[bytes], size: int = SHINGLE_WORDS) -> Iterator[np.n
                 yield windows(words.hashes[start:end], max(end - start, 1))
 
 
-def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows = []
-        for shingles in shingle_sets(as_bytes(batch["text"])):
-            if not len(shingles):
-                rows.append((0, 0, 0, []))
-                continue
-            least = np.array([(shingles * f + s).min() for f, s in zip(_FACTORS, _SHIFTS)]).reshape(COLLECTIONS, COLLECTION_HASHES)
-            keys = np.arange(COLLECTIONS, dtype=np.uint64)
-            for column in least.T:
-                keys = mix(keys * np.uint64(31) + column)
-            first, second = mix(shingles).sum(), mix(shingles ^ _SHIFTS[0]).sum()
-            rows.append((len(shingles), first.astype(np.int64), second.astype(np.int64), keys.astype(np.int64)))
-        out = pd.DataFrame(rows, columns=["n_shingles", "set_a", "set_b", "keys"])
-        yield out.assign(id=batch["id"].to_numpy())
+def _signatures(collections: int):
+    draw = np.random.default_rng(64)
+    factors = draw.integers(1, 2**63, collections * COLLECTION_HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    shifts = draw.integers(0, 2**63, collections * COLLECTION_HASHES, dtype=np.uint64)
+
+    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for shingles in shingle_sets(as_bytes(batch["text"])):
+                if not len(shingles):
+                    rows.append((0, 0, 0, []))
+                    continue
+                least = np.array([(shingles * f + s).min() for f, s in zip(factors, shifts)]).reshape(collections, COLLECTION_HASHES)
+                keys = np.arange(collections, dtype=np.uint64)
+                for column in least.T:
+                    keys = mix(keys * np.uint64(31) + column)
+                first, second = mix(shingles).sum(), mix(shingles ^ shifts[0]).sum()
+                rows.append((len(shingles), first.astype(np.int64), second.astype(np.int64), keys.astype(np.int64)))
+            out = pd.DataFrame(rows, columns=["n_shingles", "set_a", "set_b", "keys"])
+            yield out.assign(id=batch["id"].to_numpy())
+
+    return sign
 
 
 def candidate_links(sets: DataFrame) -> DataFrame:
@@ -131,7 +146,7 @@ def near_duplicate_components(docs: DataFrame, percent: int = SIMILARITY_PERCENT
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    signed = texts.mapInPandas(_signatures, f"id {kind}, n_shingles long, set_a long, set_b long, keys array<long>").checkpoint()
+    signed = texts.mapInPandas(_signatures(collections_for(percent)), f"id {kind}, n_shingles long, set_a long, set_b long, keys array<long>").checkpoint()
     same = ["n_shingles", "set_a", "set_b"]
     sets = signed.filter("n_shingles > 0 AND id IS NOT NULL").groupBy(*same).agg(F.min("id").alias("first"), F.any_value("keys").alias("keys")).checkpoint()
     families = connected_components(candidate_links(sets.select(F.col("first").alias("id"), "keys")))
