@@ -1,10 +1,13 @@
 """Line deduplication by winnowing: later copies of a run of lines are deleted.
 
-From each line on, the shortest run of lines with MIN_WORDS words is a window.  The least line hash in
-a window is its fingerprint, so two texts that share such a run share a fingerprint, and neighbouring
-windows mostly have the same one.  Positions with equal fingerprints are joined; where whole windows
-agree too, the match extends over them both ways, and every window but the earliest is deleted.  What
-goes is exactly each line in a run of MIN_WORDS words that also occurs earlier.
+The shortest run of lines with MIN_WORDS words that starts at a line is a window, and so is the shortest
+one that ends there.  The least line hash in a window is its fingerprint, so two texts that share such a
+run share a fingerprint, and neighbouring windows mostly have the same one.  Positions with equal
+fingerprints are joined, and where whole windows agree too, every one but the earliest is deleted.
+
+A line of a longer repeated run has MIN_WORDS words up to itself, or else the window from the start of
+the run reaches it.  So what goes is exactly each line in a run of MIN_WORDS words or more that also
+occurs earlier.
 
 Defined cases: a null text stays null; a text with fewer words keeps all lines; a row without an id is
 never cut; rows that share an id are cut at the same lines, so different texts need different ids.
@@ -39,7 +42,10 @@ def _windows(min_words: int):
                 hashes = [_digest(line) for line in lines]
                 words = np.cumsum([0] + [len(line.split()) for line in lines])
                 ends = np.searchsorted(words, words[:-1] + min_words)
-                for first, end in enumerate(ends[ends < len(words)].tolist()):
+                starts = np.searchsorted(words, words[1:] - min_words, "right") - 1
+                runs = {(first, end) for first, end in enumerate(ends.tolist()) if end < len(words)}
+                runs.update((first, end) for end, first in enumerate(starts.tolist(), 1) if first >= 0)
+                for first, end in runs:
                     run = hashes[first:end]
                     found.append((min(run), _digest(np.array(run).tobytes()), doc_id, first, end - 1))
             yield pd.DataFrame(found, columns=["fingerprint", "window", "id", "first", "last"])
