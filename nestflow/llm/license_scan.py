@@ -5,8 +5,9 @@ licence notice when its cosine to a template is MIN_COSINE or more.  A file with
 licence.  One without takes the licence of the nearest directory above it (or its own) that holds a
 licence file, found by joining the directories of each path.
 
-Only DataFrame functions are used.  Before lines are compared with templates, the share of a line's
-weight that lies in template words bounds its cosine, so ordinary text drops out in the scan.
+Only DataFrame functions are used.  The words that a line shares with a template bound their cosine,
+whatever else the line holds, so ordinary text drops out in the scan and only the few lines left are
+joined with the counts of their other words.
 
 Defined cases: a file without text has no notice; one without a path inherits nothing; of several
 notices in a file the closest counts, of equal ones the first name; rows that share an id and path are
@@ -48,40 +49,67 @@ def _terms(line: Column) -> Column:
     return F.array_distinct(F.filter(words, lambda w: w != ""))
 
 
-def notices(files: DataFrame, templates: DataFrame, min_cosine: float = MIN_COSINE, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, license, cosine) of the closest notice in each file that has one; templates have license and notice."""
-    lines = files.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("line", "text")).select("id", "line", _terms(F.col("text")).alias("terms"))
-    notices_ = templates.select("license", "notice", _terms(F.col("notice")).alias("terms"))
-    vocabulary = sorted(row[0] for row in notices_.select(F.explode("terms")).distinct().collect())  # as many words as the templates have
-    known = F.array(*[F.lit(w) for w in vocabulary])
-
-    # No word is empty, so an empty one added to each line counts the lines in the same pass.
-    met = lines.select(F.explode(F.array_append(F.array_intersect("terms", known), "")).alias("term"))
-    having = {r["term"]: r["n"] for r in met.groupBy("term").agg(F.count("*").alias("n")).collect()}
-    n_lines = having.get("", 0)
+def _lines(files: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return files.select(F.col(id_col).alias("id"), F.explode(F.split(text_col, "\n")).alias("text")).select("id", _terms(F.col("text")).alias("terms"))
+
+
+def count_lines(files: DataFrame, text_col: str = "text") -> DataFrame:
+    """(term, n): in how many lines each word occurs; the empty word, which no line has, counts all lines."""
+    lines = _lines(files, text_col, text_col)
+    return lines.select(F.explode(F.array_append("terms", "")).alias("term")).groupBy("term").agg(F.count("*").alias("n"))
+
+
+def _rarity(n_lines: int, n: Column) -> Column:
+    return F.log((1 + F.lit(n_lines)) / (1 + n)) + 0.01
+
+
+def _weights(words: DataFrame, counts: DataFrame) -> tuple[int, dict[str, float]]:
+    """The number of lines and the rarity of each of the given words (term), which fit one machine."""
+    n_lines = sum(row["n"] for row in counts.filter("term = ''").collect())
+    met = F.broadcast(words.select("term").distinct()).join(counts, "term").collect()
     rarity = lambda n: log((1 + n_lines) / (1 + n)) + 0.01
-    weights = F.create_map(*[x for w in vocabulary for x in (F.lit(w), F.lit(rarity(having.get(w, 0))))])
-    square = lambda terms: F.aggregate(terms, F.lit(0.0), lambda total, w: total + F.pow(weights[w], F.lit(2.0)))
+    return n_lines, {row["term"]: rarity(0) for row in words.collect()} | {row["term"]: rarity(row["n"]) for row in met}
+
 
-    # Words outside the templates are taken to be as rare as a word can be.
-    other = F.lit(rarity(1) ** 2) * (F.size("terms") - F.size("shared"))
+def notices(files: DataFrame, templates: DataFrame, min_cosine: float = MIN_COSINE, id_col: str = "doc_id", text_col: str = "text", counts: DataFrame | None = None) -> DataFrame:
+    """(id, license, cosine) of the closest notice in each file that has one; templates have license and notice."""
+    counts = counts if counts is not None else count_lines(files, text_col).checkpoint()
+    wanted = [row for row in templates.select("license", _terms(F.col("notice")).alias("terms")).collect() if row["terms"]]
+    n_lines, weight = _weights(templates.select(F.explode(_terms(F.col("notice"))).alias("term")), counts)
+    if not wanted:
+        return files.select(F.col(id_col).alias("id"), F.lit("").alias("license"), F.lit(0.0).alias("cosine")).limit(0)
+
+    known = F.array(*[F.lit(w) for w in weight])
+    weights = F.create_map(*[F.lit(x) for pair in weight.items() for x in pair])
+    square = lambda terms: F.aggregate(terms, F.lit(0.0), lambda total, w: total + F.pow(weights[w], F.lit(2.0)))
+    lengths = [sum(weight[w] ** 2 for w in row["terms"]) for row in wanted]
+    vectors = F.array(*[
+        F.struct(F.lit(row["license"]).alias("license"), F.lit(length).alias("length"), F.array(*[F.lit(w) for w in row["terms"]]).alias("terms"))
+        for row, length in zip(wanted, lengths)
+    ])
+    shared = lambda t: F.struct(t["license"].alias("license"), t["length"].alias("length"), square(F.array_intersect("terms", t["terms"])).alias("dot"))
+
+    # A line is at least as long as what it shares with a template, so its cosine is at most the root of dot / length.
     near = (
-        lines.withColumn("shared", F.array_intersect("terms", known))
-        .filter(F.size("shared") > 0)
-        .withColumn("inside", square(F.col("shared")))
-        .withColumn("total", F.col("inside") + other)
-        .filter(F.col("inside") >= min_cosine**2 * F.col("total"))
+        _lines(files, id_col, text_col)
+        .withColumn("inside", square(F.array_intersect("terms", known)))
+        .filter(F.col("inside") >= min_cosine**2 * min(lengths) * (1 - 1e-9))
+        .withColumn("near", F.filter(F.transform(vectors, shared), lambda t: t["dot"] >= min_cosine**2 * t["length"] * (1 - 1e-9)))
+        .filter(F.size("near") > 0)
+        .checkpoint()
     )
-    vectors = notices_.select("license", "notice", F.sqrt(square(F.col("terms"))).alias("length"), F.explode("terms").alias("term"))
-    matches = (
-        near.select("id", "line", F.sqrt("total").alias("own"), F.explode("shared").alias("term"))
-        .join(F.broadcast(vectors), "term")
-        .groupBy("id", "line", "license", "notice")
-        .agg((F.sum(F.pow(weights[F.col("term")], F.lit(2.0))) / F.first("own") / F.first("length")).alias("cosine"))
-        .filter(F.col("cosine") >= min_cosine)
+    different = near.dropDuplicates(["terms"]).select("terms", "inside", "near")
+    others = (
+        different.select("terms", F.explode(F.array_except("terms", known)).alias("term"))
+        .join(counts, "term")
+        .groupBy("terms")
+        .agg(F.sum(F.pow(_rarity(n_lines, F.col("n")), F.lit(2.0))).alias("outside"))
     )
-    best = F.min(F.struct((-F.round("cosine", 9)).alias("far"), F.col("license"))).alias("best")
-    return matches.groupBy("id").agg(best).select("id", "best.license", (-F.col("best.far")).alias("cosine"))
+    total = F.col("inside") + F.coalesce("outside", F.lit(0.0))
+    closest = F.array_min(F.transform("near", lambda t: F.struct((-F.round(t["dot"] / F.sqrt(t["length"] * total), 9)).alias("far"), t["license"].alias("license"))))
+    matches = different.join(others, "terms", "left").select("terms", closest.alias("best")).filter(F.col("best.far") <= -min_cosine)
+    best = near.select("id", "terms").join(matches, "terms").groupBy("id").agg(F.min("best").alias("best"))
+    return best.select("id", "best.license", (-F.col("best.far")).alias("cosine"))
 
 
 def scan_licenses(files: DataFrame, templates: DataFrame | None = None, id_col: str = "doc_id", path_col: str = "path", text_col: str = "text") -> DataFrame:
