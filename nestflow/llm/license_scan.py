@@ -1,7 +1,9 @@
 """Licence scan: notices matched to templates by TF-IDF cosine, and inherited along directories.
 
 Every line of every file is a vector of its words weighted by their rarity among all lines.  A line is a
-licence notice when its cosine to a template is MIN_COSINE or more.  A file with a notice has that
+licence notice when its cosine to a template is MIN_COSINE or more.  A licence file is also compared as a
+whole, its words weighted by how often it has them, with the full texts in ``license_texts``; where one
+is as close, it counts before any notice within the file.  A file with a notice or such a text has that
 licence.  One without takes the licence of the nearest directory above it (or its own) that holds a
 licence file, found by joining the directories of each path.
 
@@ -16,7 +18,9 @@ scanned as one file; of several licence files in a directory the closest match c
 
 from __future__ import annotations
 
-from math import log
+from collections import Counter
+from math import log, sqrt
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,10 +47,18 @@ TEMPLATES = [
 ]
 
 
+def license_texts() -> list[tuple[str, str]]:
+    """Short names and full texts of common licences."""
+    return [(path.stem, path.read_text("utf-8")) for path in sorted(Path(__file__).with_name("license_texts").glob("*.txt"))]
+
+
+def _words(text: Column) -> Column:
+    """Words in lower case; a version number is one word."""
+    return F.filter(F.split(F.lower(text), r"[^a-z0-9.-]+|[.-]+(?![a-z0-9])"), lambda w: w != "")
+
+
 def _terms(line: Column) -> Column:
-    """Distinct words in lower case; a version number is one word."""
-    words = F.split(F.lower(line), r"[^a-z0-9.-]+|[.-]+(?![a-z0-9])")
-    return F.array_distinct(F.filter(words, lambda w: w != ""))
+    return F.array_distinct(_words(line))
 
 
 def _lines(files: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -112,13 +124,39 @@ def notices(files: DataFrame, templates: DataFrame, min_cosine: float = MIN_COSI
     return best.select("id", "best.license", (-F.col("best.far")).alias("cosine"))
 
 
+def whole_licenses(files: DataFrame, texts: DataFrame, counts: DataFrame, min_cosine: float = MIN_COSINE, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, license, cosine) of the closest full text for each file that is one; texts have license and text.
+
+    ``counts`` is the result of ``count_lines`` for a table that holds the files.
+    """
+    wanted = [(row["license"], Counter(row["words"])) for row in texts.select("license", _words(F.col("text")).alias("words")).collect() if row["words"]]
+    n_lines, weight = _weights(texts.select(F.explode(_terms(F.col("text"))).alias("term")), counts)
+    value = lambda times, rarity: (1 + log(times)) * rarity if times else 0.0
+    lengths = [sqrt(sum(value(n, weight[w]) ** 2 for w, n in words.items())) for _, words in wanted]
+    rows = [(w, [value(words[w], weight[w]) / length for (_, words), length in zip(wanted, lengths)]) for w in weight]
+    vectors = files.sparkSession.createDataFrame(rows, "term string, shares array<double>")
+
+    own = (1 + F.log(F.col("times"))) * _rarity(n_lines, F.col("n"))
+    terms = files.select(F.col(id_col).alias("id"), F.explode(_words(F.col(text_col))).alias("term")).groupBy("id", "term").agg(F.count("*").alias("times"))
+    weighted = terms.join(counts, "term").join(F.broadcast(vectors), "term", "left").select("id", own.alias("own"), "shares")
+    dots = [F.coalesce(F.sum(F.col("own") * F.col("shares")[k]), F.lit(0.0)).alias(f"dot{k}") for k in range(len(wanted))]
+    sums = weighted.groupBy("id").agg(F.sqrt(F.sum(F.col("own") * F.col("own"))).alias("length"), *dots)
+    far = [F.struct((-F.round(F.col(f"dot{k}") / F.col("length"), 9)).alias("far"), F.lit(name).alias("license")) for k, (name, _) in enumerate(wanted)]
+    best = sums.select("id", F.array_min(F.array(*far)).alias("best")).filter(F.col("best.far") <= -min_cosine)
+    return best.select("id", "best.license", (-F.col("best.far")).alias("cosine"))
+
+
 def scan_licenses(files: DataFrame, templates: DataFrame | None = None, id_col: str = "doc_id", path_col: str = "path", text_col: str = "text") -> DataFrame:
     """(id, path, license, cosine, origin) for every file; origin is 'notice', 'directory' or null."""
     spark = files.sparkSession
     ensure_checkpoint_dir(spark)
     templates = templates if templates is not None else spark.createDataFrame(TEMPLATES, "license string, notice string")
-    found = notices(files, templates, id_col=id_col, text_col=text_col).checkpoint()
     place = F.col(path_col)
+    counts = count_lines(files, text_col).checkpoint()
+    named = files.filter(F.element_at(F.split(place, "/"), -1).rlike(LICENSE_FILE))
+    texts = spark.createDataFrame(license_texts(), "license string, text string")
+    whole = whole_licenses(named, texts, counts, id_col=id_col, text_col=text_col).checkpoint()
+    found = notices(files, templates, id_col=id_col, text_col=text_col, counts=counts).join(whole, "id", "left_anti").unionByName(whole).checkpoint()
     own = files.select(F.col(id_col).alias("id"), place.alias("path"), F.regexp_replace(place, "/?[^/]*$", "").alias("directory"), F.element_at(F.split(place, "/"), -1).alias("name"))
 
     license_files = own.filter(F.col("name").rlike(LICENSE_FILE)).join(found, "id")
