@@ -7,8 +7,12 @@ from pyspark.sql import DataFrame
 from nestflow.session import scratch_path
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """Cut the lineage like ``checkpoint()``, but in compressed columns, a fraction of its size."""
+def staged(df: DataFrame, name: str, row_group_bytes: int | None = None) -> DataFrame:
+    """Cut the lineage like ``checkpoint()``, but in compressed columns, a fraction of its size.
+
+    Readers take a row group at a time, so rows with large arrays need small ones.
+    """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    writer = df.write if row_group_bytes is None else df.write.option("parquet.block.size", row_group_bytes)
+    writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -15,7 +15,6 @@ import numpy as np
 WHITE_SPACE = b" \t\n\v\f\r"
 SLICE_BYTES = 1 << 20
 
-_IS_SPACE = np.isin(np.arange(256), list(WHITE_SPACE))
 _BYTE_VALUES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -55,10 +54,19 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def split_words(texts: Sequence[bytes]) -> Words:
+def byte_set(values: bytes) -> np.ndarray:
+    """For each byte value, whether it is one of these."""
+    return np.isin(np.arange(256), list(values))
+
+
+_IS_SPACE = byte_set(WHITE_SPACE)
+
+
+def split_words(texts: Sequence[bytes], is_space: np.ndarray = _IS_SPACE) -> Words:
+    """Words of all texts; ``is_space`` says which byte values part them, line feeds included."""
     blob = b"\n".join(texts)
     data = np.frombuffer(blob, np.uint8)
-    space = _IS_SPACE[data]
+    space = is_space[data]
     edges = np.flatnonzero(np.diff(space, prepend=True, append=True))
     starts, ends = edges[::2], edges[1::2]
     lengths = ends - starts
