@@ -39,9 +39,14 @@ K1, B = 1.2, 0.75
 _SIGNS = bytes(32 if chr(c) in string.punctuation else c for c in range(256))
 
 
+def _lower_case(text: bytes) -> bytes:
+    """All letters in lower case, those with accents too."""
+    return text.lower() if text.isascii() else text.decode("utf-8", "surrogatepass").lower().encode("utf-8", "surrogatepass")
+
+
 def _lower(texts: list[bytes]) -> Words:
     """Words in lower case; ASCII punctuation counts as white space, so marks stuck to a word don't hide it."""
-    return split_words([t.lower().translate(_SIGNS) for t in texts])
+    return split_words([_lower_case(t).translate(_SIGNS) for t in texts])
 
 
 def _shingle_size(n_words: int) -> int:

@@ -35,6 +35,8 @@ SIMILARITY_PERCENT = 85
 BAND_RATIO = 1.6
 SKETCH_BITS = 2048
 BLOCK_MEMBERS = 2048
+BUCKET_ROWS = 50_000
+COMPARED_AT_ONCE = 200_000
 _PART_BITS = 16
 _TURNS = 64
 
@@ -154,20 +156,36 @@ def _sketches(size: int):
     return rows
 
 
+def _spread(times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each index as many times as said, and the numbers from 0 within an index."""
+    row = np.repeat(np.arange(len(times)), times)
+    return row, np.arange(len(row)) - np.repeat(np.cumsum(times) - times, times)
+
+
 def _across(percent: int):
-    """Pairs of an outsider and a member of another component whose sketches are close enough to be similar."""
+    """Pairs of a guest and a member of another component whose sketches are close enough to be similar."""
 
     def rows(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.drop_duplicates(["id", "guest"])
+        group = group.sort_values(["key", "block", "guest"], ignore_index=True)
         bits = np.frombuffer(b"".join(group["sketch"]), np.uint64).reshape(len(group), -1)
-        sizes, component, ids = group["size"].to_numpy(np.int64), group["component"].to_numpy(), group["id"].to_numpy()
-        guest = group["guest"].to_numpy(bool)
-        members, found = np.flatnonzero(~guest), []
-        for i in np.flatnonzero(guest):
-            far = np.bitwise_count(bits[members] ^ bits[i]).sum(axis=1)
-            near = (far <= (sizes[members] + sizes[i]) * (100 - percent) // (100 + percent)) & (component[members] != component[i])
-            found.append(pd.DataFrame({"a": np.maximum(ids[members[near]], ids[i]), "b": np.minimum(ids[members[near]], ids[i])}))
-        return pd.concat(found) if found else pd.DataFrame({"a": ids[:0], "b": ids[:0]})
+        sizes, ids = group["size"].to_numpy(np.int64), group["id"].to_numpy()
+        component, guest = pd.factorize(group["component"])[0], group["guest"].to_numpy(bool)
+        place = group.groupby(["key", "block"], sort=False).ngroup().to_numpy()  # members of a place come before its guests
+        start = np.searchsorted(place, place[guest])
+        members = np.bincount(place[~guest], minlength=place[-1] + 1)[place[guest]]
+        guests, found = np.flatnonzero(guest), []
+        turns = np.cumsum(members) // COMPARED_AT_ONCE
+        for own in np.split(np.arange(len(guests)), np.flatnonzero(np.diff(turns)) + 1):
+            row, k = _spread(members[own])
+            one, other = guests[own][row], start[own][row] + k
+            most = (sizes[one] + sizes[other]) * (100 - percent) // (100 + percent)
+            open_pair = (component[one] != component[other]) & (abs(sizes[one] - sizes[other]) <= most)
+            for words in (slice(0, 4), slice(None)):  # most pairs already differ too much in a few words
+                one, other, most = one[open_pair], other[open_pair], most[open_pair]
+                open_pair = np.bitwise_count(bits[one, words] ^ bits[other, words]).sum(axis=1) <= most
+            one, other = ids[one[open_pair]], ids[other[open_pair]]
+            found.append(pd.DataFrame({"a": np.maximum(one, other), "b": np.minimum(one, other)}))
+        return pd.concat(found).drop_duplicates()
 
     return rows
 
@@ -188,8 +206,10 @@ def pairs_across(shared: DataFrame, components: DataFrame, texts: DataFrame, siz
     sketches = staged(wanted.mapInPandas(_sketches(size), f"size int, sketch binary, id {kind}"), "sketches")
     member = open_members.withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")).withColumn("guest", F.lit(False))
     guests = open_members.filter(~F.col("component").eqNullSafe(F.col("largest"))).withColumn("block", F.explode(F.expr("sequence(0, blocks - 1)"))).withColumn("guest", F.lit(True))
+    dealt_rows = open_members.agg(F.count("*") + F.coalesce(F.sum(F.when(~F.col("component").eqNullSafe(F.col("largest")), F.col("blocks"))), F.lit(0))).first()[0]
     dealt = member.unionByName(guests).join(sketches, "id").select("key", "block", "guest", "id", "component", "size", "sketch")
-    return dealt.groupBy("key", "block").applyInPandas(_across(percent), f"a {kind}, b {kind}").distinct()
+    bucket = F.pmod(F.xxhash64("key", "block"), F.lit(1 + dealt_rows // BUCKET_ROWS))
+    return dealt.withColumn("bucket", bucket).groupBy("bucket").applyInPandas(_across(percent), f"a {kind}, b {kind}").distinct()
 
 
 def similar_components(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -32,7 +32,8 @@ MAX_WORDS = 5
 MIN_TIMES = 100
 MOST_PER_LANGUAGE = 2000
 UND = "und"
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
+BROADCAST_PHRASES = 1_000_000
 ROW_GROUP_BYTES = 16 << 20
 
 _BORDERS = byte_set(b".,;:!?\n\v\f\r")
@@ -102,6 +103,11 @@ def _keep_frequent(extend: bool):
     return rows
 
 
+def _sized(counted: DataFrame) -> DataFrame:
+    """A staged table of frequent phrases, to be broadcast if it is small."""
+    return F.broadcast(counted) if counted.count() <= BROADCAST_PHRASES else counted
+
+
 def _semi_join(occurrences: DataFrame, held: DataFrame, extend: bool) -> DataFrame:
     """Keep the phrases that ``held`` (chunk, phrase) lists for each chunk."""
     lists = held.groupBy("chunk").agg(F.collect_list("phrase").alias("frequent"))
@@ -126,12 +132,12 @@ def frequent_phrases(docs: DataFrame, max_words: int = MAX_WORDS, min_times: int
     none = F.lit(None).cast("long")
     words = words.select("lang", "phrase", F.lit(1).alias("size"), "text", F.col("text").alias("last_word"), "a", itself.alias("firsts"), itself.alias("lasts"), none.alias("left"), none.alias("right"))
     levels = [staged(words.join(totals, "lang"), "phrases")]
-    held = in_chunk.select("chunk", "lang", "phrase").join(levels[0].select("lang", "phrase"), ["lang", "phrase"], "left_semi")
+    held = in_chunk.select("chunk", "lang", "phrase").join(_sized(levels[0].select("lang", "phrase")), ["lang", "phrase"], "left_semi")
     occurrences = _semi_join(occurrences, held, extend=False)
     for size in range(2, max_words + 1):
         counts = occurrences.mapInPandas(_count_longer, "lang string, phrase long, times long")
         counts = staged(counts.groupBy("lang", "phrase").agg(F.sum("times").alias("a")).filter(F.col("a") >= min_times), "counts")
-        held = occurrences.mapInPandas(_list_longer, "chunk long, lang string, phrase long, left long, right long").join(counts, ["lang", "phrase"])
+        held = occurrences.mapInPandas(_list_longer, "chunk long, lang string, phrase long, left long, right long").join(_sized(counts), ["lang", "phrase"])
         held = staged(held, "held")
         found = held.groupBy("lang", "phrase").agg(*[F.max(c).alias(c) for c in ("left", "right", "a")])
         left = levels[-1].select("lang", F.col("phrase").alias("left"), "text", "firsts", "n")

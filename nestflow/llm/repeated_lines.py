@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nestflow.llm.staging import staged
 from nestflow.llm.words import as_bytes
 from nestflow.session import ensure_checkpoint_dir
 
@@ -84,8 +85,10 @@ def _cut(texts: pd.Series, runs: pd.Series) -> pd.Series:
 def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The same rows and columns, the later copies of repeated runs of lines cut out of the text."""
     runs = repeated_runs(docs, min_words, id_col, text_col).groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
-    rows = docs.select(F.struct("*").alias("row")).join(runs, F.col(f"row.`{id_col}`") == F.col("id"), "left")
-    cut = F.pandas_udf(_cut, "string")(F.col(f"row.`{text_col}`"), F.col("runs"))
+    # Written first, so that Spark knows their size: few runs are broadcast, and the texts stay where they are.
+    rows = docs.select(F.struct("*").alias("row")).join(staged(runs, "runs"), F.col(f"row.`{id_col}`") == F.col("id"), "left")
+    text, found = F.col(f"row.`{text_col}`"), F.col("runs").isNotNull()
+    cut = F.when(found, F.pandas_udf(_cut, "string")(F.when(found, text), F.col("runs"))).otherwise(text)
     return rows.select(*[cut.alias(c) if c == text_col else F.col(f"row.`{c}`").alias(c) for c in docs.columns])
 
 

@@ -2,7 +2,8 @@
 
 A byte-level BPE tokenizer never merges across a single space or line feed between two other
 characters, so texts are cut there and each piece is looked up in a cache of pieces met before; only
-new ones go through the tokenizer.  The ids are the same as for the text in one go.
+new ones go through the tokenizer.  The ids are the same as for the text in one go.  A text that holds the
+name of an added token, such as an end mark, is encoded in one go, and the name becomes that token.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pathlib import Path
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHE_PIECES = 400_000
+CACHE_PIECES = 150_000
 CACHED_CHARS = 64
 
 _BREAK = re.compile(r"(?<!\s) (?!\s)")
@@ -37,32 +38,70 @@ def tokenizer_json(path: str | None = None) -> str:
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).read_text(encoding="utf-8")
 
 
+def _byte_letters() -> dict[int, int]:
+    """The letter that stands for each byte in a byte-level vocabulary: printable ones for themselves, others from U+0100."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: 256 + k for k, b in enumerate(others)}
+
+
+class PieceIds(dict[str, bytes]):
+    """Ids of text pieces behind ``lead``, encoded when first asked for.
+
+    When full, the cache starts anew but still takes over what is asked for from the one before, so frequent
+    pieces stay.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, lead: str) -> None:
+        super().__init__()
+        self._tokenizer, self._lead, self._before = tokenizer, lead, {}
+        self._letters = _byte_letters()
+        # Where the tokenizer parts words from punctuation, a word goes straight to its merges.
+        parts = [part.encode() for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(" ab,")] if tokenizer.pre_tokenizer else []
+        self._words_alone = parts == ["\u0120ab".encode(), b","]
+
+    def _word(self, word: str) -> bytes:
+        letters = self._lead and "\u0120"
+        letters += word if word.isascii() else word.encode().decode("latin-1").translate(self._letters)
+        return array("I", [t.id for t in self._tokenizer.model.tokenize(letters)]).tobytes()
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self._before.get(piece)
+        if ids is None:
+            if self._words_alone and piece.isalpha():
+                ids = self._word(piece)
+            elif self._words_alone and piece[-1:] in (",", ".") and piece[:-1].isalpha():
+                ids = self._word(piece[:-1]) + array("I", [self._tokenizer.token_to_id(piece[-1])]).tobytes()
+            else:
+                ids = encode_plain(self._tokenizer, piece if piece[:1] == "\n" else self._lead + piece)
+        if len(piece) <= CACHED_CHARS:
+            if len(self) >= CACHE_PIECES:
+                self._before = self.copy()
+                self.clear()
+            self[piece] = ids
+        return ids
+
+
+def encode_plain(tokenizer: Tokenizer, text: str) -> bytes:
+    return array("I", tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
+
+
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids, one bytes object for each text."""
 
     def __init__(self, json: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(json)
-        self._tokenizer.encode_special_tokens = True  # their names inside a text are ordinary text
-        self._cache: dict[str, bytes] = {}
-
-    def _encode_plain(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._first, self._further = PieceIds(self._tokenizer, ""), PieceIds(self._tokenizer, " ")
 
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
+        if any(added in text for added in self._added):
+            return encode_plain(self._tokenizer, text)
         first, *rest = _pieces(text)
-        cache = self._cache
-        ids = list(map(cache.get, rest))
-        if None in ids:
-            new = list({piece for piece, known in zip(rest, ids) if known is None})
-            fresh = dict(zip(new, self._encode_plain([piece if piece[:1] == "\n" else " " + piece for piece in new])))
-            ids = [fresh[piece] if known is None else known for piece, known in zip(rest, ids)]
-            if len(cache) + len(fresh) > CACHE_PIECES:
-                cache.clear()
-            cache.update((piece, known) for piece, known in fresh.items() if len(piece) <= CACHED_CHARS)
-        return self._encode_plain([first])[0] + b"".join(ids)
+        return self._first[first] + b"".join(map(self._further.__getitem__, rest))
 
 
 @lru_cache(maxsize=2)
