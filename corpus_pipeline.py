@@ -1,5 +1,8 @@
 """Prepares a text corpus for training a language model, in five stages.
 
+The ids of documents to drop are written before they are joined: Spark broadcasts them while they are few, and the
+texts need no shuffle.
+
 Each stage takes the documents that the one before kept and returns a DataFrame; ``run`` writes it to
 shared storage and reads it back, so a stage that fails or loses executors starts from files.  All
 stages but the last return the columns of documents.
@@ -14,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestflow.llm import decontamination, near_duplicates, packing, quality_rules, repeated_lines
+from nestflow.llm.staging import staged
 from nestflow.session import scratch_path
 
 NEAR_DUPLICATE_PERCENT = 80
@@ -23,8 +27,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Drop the documents that the quality rules reject."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     verdicts = quality_rules.judge(quality_rules.measure_documents(docs), labels)
-    kept = verdicts.filter("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    rejected = staged(verdicts.groupBy(F.col("doc_id").alias("rejected_id")).agg(F.max("kept").alias("kept")).filter("NOT kept").select("rejected_id"), "rejected")
+    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["rejected_id"]), "left_anti")
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,14 +42,14 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
     copies = near_duplicates.near_duplicate_components(docs, NEAR_DUPLICATE_PERCENT).filter("NOT kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(staged(copies, "copies"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     items = decontamination.question_and_answer(spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     leaks = decontamination.find_leaks(docs, items).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(staged(leaks, "leaks"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
