@@ -8,8 +8,8 @@ the result is GeoJSON text (or a ``variant`` holding it, for embedding into a
 document struct without double encoding).
 
 Positions keep WKT order ``[x, y]`` or ``[x, y, z]``; no ``crs`` or ``bbox``
-member is written.  Keywords ignore case, and white space between tokens is
-free.  M values are left out.  A collection is read as a row of simple geometries,
+member is written.  Keywords ignore case, white space between tokens is free, and
+a prefix such as ``SRID=4326;`` is skipped.  M values and empty members are left out.  A collection is read as a row of simple geometries,
 brackets and commas, so collections may be nested at any depth; a member of
 unknown type stops the job.
 """
@@ -44,13 +44,17 @@ _COORDINATES = r"\((?:[^()]++|\((?:[^()]++|\([^()]*+\))*+\))*+\)"
 _PARTS = rf"(?i){_OPEN}|[A-Z]+\s*(?:ZM|Z|M)?\s+EMPTY|[A-Z]+(?:\s+(?:ZM|Z|M))?\s*{_COORDINATES}|\)|,"
 
 
+# What may stand before the keyword.
+_PREFIX = r"(?i)^\s*(?:SRID\s*=\s*\d+\s*;\s*)?"
+
+
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
 def _keyword(wkt: Column) -> Column:
     # A dimension tag (Z, M, ZM) may follow the keyword with or without a space.
-    return F.upper(F.regexp_extract(wkt, r"(?i)^\s*([a-z]+?)\s*(?:zm|z|m)?\s*(?:\(|empty)", 1))
+    return F.upper(F.regexp_extract(wkt, _PREFIX + r"([a-z]+?)\s*(?:zm|z|m)?\s*(?:\(|empty)", 1))
 
 
 def _body(wkt: Column) -> Column:
@@ -60,6 +64,8 @@ def _body(wkt: Column) -> Column:
     parenthesis or a comma: ``( (0  0 , 1 1) )`` becomes ``((0 0,1 1))``.
     """
     body = F.regexp_extract(wkt, r"(?s)(\(.*\))", 1)
+    for empty in (r"(?i)EMPTY\s*,\s*|,\s*EMPTY(?=\s*\))", r"(?i)^\(\s*EMPTY\s*\)$"):
+        body = F.regexp_replace(body, empty, "")
     return F.regexp_replace(F.regexp_replace(body, r"\s+", " "), r" ?([(),]) ?", "$1")
 
 
@@ -70,7 +76,7 @@ def _position(t: Column) -> Column:
 
 def _without_m(wkt: Column, body: Column) -> Column:
     """The body of an M or ZM geometry without the last number of each position."""
-    tagged = wkt.rlike(r"(?i)^\s*[a-z]+?\s*z?m\s*\(")
+    tagged = wkt.rlike(_PREFIX + r"[a-z]+?\s*z?m\s*\(")
     return F.when(tagged, F.regexp_replace(body, r" [^ ,()]+(?=[,)])", "")).otherwise(body)
 
 
@@ -149,11 +155,51 @@ def wkt_to_geojson(col: Column | str) -> Column:
 
 
 def has_z(col: Column | str) -> Column:
-    """True when the first position of the geometry carries a third number."""
-    first = F.regexp_extract(_c(col), r"\(\s*([^(),]*[^(),\s])\s*[,)]", 1)
-    numbers = F.size(F.split(F.trim(F.regexp_replace(first, r"\s+", " ")), " "))
-    only_m = _c(col).rlike(r"(?i)^\s*[a-z]+?\s*m\s*\(")
-    return (numbers >= 3) & ~only_m
+    """True when a position of the converted geometry carries a third number."""
+    return wkt_to_geojson_text(col).rlike(r"\[[^\[\],]+,[^\[\],]+,[^\[\],]+\]")
+
+
+def _list_of(item: str) -> str:
+    # Possessive, so that a list of any length is read in a loop and never tried again.
+    return rf"\(\s*+(?:{item})(?:\s*+,\s*+(?:{item}))*+\s*+\)"
+
+
+def _simple_shapes() -> str:
+    """Pattern of every convertible geometry but collections, with equally many numbers in each position."""
+    number = r"[-+]?+(?:\d++(?:\.\d*+)?+|\.\d++)(?:E[-+]?+\d++)?+"
+    shapes = []
+    for tag, more in (("", 1), (r"(?:\s*+[ZM])?+", 2), (r"(?:\s*+ZM)?+", 3)):
+        position = rf"{number}(?:\s++{number}){{{more}}}"
+        positions = _list_of(position)
+        lines = _list_of(f"{positions}|EMPTY")
+        coordinates = {
+            "POINT": rf"\(\s*+{position}\s*+\)",
+            "LINESTRING": positions,
+            "POLYGON": lines,
+            "MULTIPOINT": _list_of(rf"{position}|\(\s*+{position}\s*+\)|EMPTY"),
+            "MULTILINESTRING": lines,
+            "MULTIPOLYGON": _list_of(f"{lines}|EMPTY"),
+        }
+        shapes += [rf"{keyword}{tag}\s*+{text}" for keyword, text in coordinates.items()]
+    names = "|".join(GEOJSON_TYPES)
+    return rf"(?i)\b(?:{'|'.join(shapes)}|(?:{names})(?:\s*+(?:ZM|Z|M))?+\s++EMPTY\b)"
+
+
+_SHAPES = _simple_shapes()
+_COLLECTION_OF_SHAPES = r"(?i)\bGEOMETRYCOLLECTION(?:\s*+(?:ZM|Z|M))?+\s*+" + _list_of("@")
+
+
+def is_convertible(col: Column | str) -> Column:
+    """True when the text is WKT that can become GeoJSON; only its form is judged.
+
+    Simple geometries are replaced by a mark, then the innermost collections of marks, as often as there are
+    collections; one mark must be left.
+    """
+    wkt = _c(col)
+    marked = F.regexp_replace(F.regexp_replace(F.replace(wkt, F.lit("@"), F.lit("?")), _PREFIX, ""), _SHAPES, "@")
+    turns = F.sequence(F.lit(0), F.regexp_count(marked, F.lit(r"(?i)GEOMETRYCOLLECTION")))
+    left = F.aggregate(turns, marked, lambda text, _: F.regexp_replace(text, _COLLECTION_OF_SHAPES, "@"))
+    return F.regexp_replace(left, r"\s+", "") == "@"
 
 
 def point_coordinates(col: Column | str) -> Column:

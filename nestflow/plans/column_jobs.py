@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nestflow.functions.geojson import geojson_type, has_z, point_coordinates, wkt_to_geojson_text
+from nestflow.functions.geojson import geojson_type, has_z, is_convertible, point_coordinates, wkt_to_geojson_text
 from nestflow.functions.text import clean_text
 from nestflow.sources.tables import SOURCE_SCHEMAS, read_declared
 
@@ -36,6 +36,11 @@ def tweet_locations_geojson(spark: SparkSession, source_dir: str) -> DataFrame:
     return located_posts(spark, source_dir).select("tweet_id", wkt_to_geojson_text("location").alias("geojson"))
 
 
+def unconvertible_locations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """tweet_id and location of the post rows whose location would be missing from their document, or stop the build."""
+    return located_posts(spark, source_dir).where(~is_convertible("location"))
+
+
 def geometry_type_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Located post rows per GeoJSON type: geo_type, n_rows, n_with_z."""
     located = located_posts(spark, source_dir)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nestflow.operators import responses as R
+from nestflow.plans.document_jobs import tweet_documents
 from nestflow.plans.response_jobs import CLASSIFIED_RESPONSES_CTE, FAILED_ITEMS_CTE
 from nestflow.sources.tables import read_queue, read_responses
 
@@ -59,15 +60,14 @@ def export_resume(spark: SparkSession, source_dir: str) -> DataFrame:
     return pending.select("batch_id", "n_docs", reason.alias("reason"))
 
 
-def delivery_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per batch with documents: n_docs, n_responses, n_items_ok and n_items_failed.
+def reconcile(batches: DataFrame, responses: DataFrame) -> DataFrame:
+    """Batches (batch_id, n_docs) with n_responses, n_items_ok and n_items_failed from their responses.
 
     Items are counted over every status-200 response of the batch, whatever its
     errors member, under any action key; they are counted inside the items array
     with higher-order filters, so no explode is needed.
     """
-    batches = batch_documents(read_queue(spark, source_dir))
-    log = R.with_parsed_body(read_responses(spark, source_dir))
+    log = R.with_parsed_body(responses)
     _, n_ok, n_bad = R.item_counts("body")
     per_batch = log.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("n_responses"),
@@ -75,13 +75,19 @@ def delivery_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sum(n_bad).cast("bigint").alias("n_items_failed"),
     )
     joined = batches.join(per_batch, "batch_id", "left")
-    return joined.select(
-        "batch_id",
-        "n_docs",
-        F.coalesce("n_responses", F.lit(0)).cast("bigint").alias("n_responses"),
-        F.coalesce("n_items_ok", F.lit(0)).cast("bigint").alias("n_items_ok"),
-        F.coalesce("n_items_failed", F.lit(0)).cast("bigint").alias("n_items_failed"),
-    )
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_responses", "n_items_ok", "n_items_failed")]
+    return joined.select("batch_id", "n_docs", *counts)
+
+
+def delivery_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per queue batch with documents: n_docs, n_responses, n_items_ok and n_items_failed."""
+    return reconcile(batch_documents(read_queue(spark, source_dir)), read_responses(spark, source_dir))
+
+
+def tweet_export_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The same counts per request of the post export, whose documents are numbered without gaps."""
+    documents = tweet_documents(spark, source_dir)
+    return reconcile(batch_documents(documents), read_responses(spark, source_dir, "tweet_bulk_responses"))
 
 
 def item_outcomes(log: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nestflow.functions.field_types import json_field_types
 from nestflow.functions.validate import is_valid_json
 from nestflow.operators import batching as B
 from nestflow.session import table_path
@@ -82,6 +83,15 @@ def invalid_queue_documents(spark: SparkSession, source_dir: str, quarantine_pat
     return refresh_table(bad, quarantine_path or table_path(spark, QUARANTINE_TABLE, source_dir))
 
 
+def queue_field_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Field paths of the queued documents with the JSON types found there: path, type, n_docs.
+
+    A path with several types would be refused by the index mapping, so they are worth seeing before an export.
+    """
+    fields = read_queue(spark, source_dir).select(F.explode(json_field_types("jsn")).alias("field"))
+    return fields.groupBy("field.path", "field.type").agg(F.count(F.lit(1)).alias("n_docs"))
+
+
 # Reference SQL (DuckDB, tables registered as views under their names) stating
 # what the queue jobs return; the tests compare each job with it.
 

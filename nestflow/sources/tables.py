@@ -126,12 +126,29 @@ def source_schema_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return report
 
 
+def _put_in_place(spark: SparkSession, new: str, path: str) -> None:
+    """Swap the folders ``new`` and ``path`` by renaming them; ``path`` need not exist."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path
+    live, spare, aside = folder(path), folder(new), folder(f"{path}-replaced")
+    files = live.getFileSystem(spark._jsc.hadoopConfiguration())
+    steps = [(spare, live), (aside, spare)]
+    if files.exists(live):
+        steps.insert(0, (live, aside))
+    for source, target in steps:
+        if files.exists(source) and not files.rename(source, target):
+            raise OSError(f"cannot rename {source} to {target}")
+
+
 def refresh_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return the table read back.
 
-    Spark's overwrite mode removes what an earlier or interrupted run left there,
-    and the output committer only publishes files when the whole job succeeds, so
-    a failed run leaves either no table or a complete one, never a mix.
+    The new table is written whole to ``<path>-spare`` and then put in place by renaming folders, so a reader or a
+    run that stops finds the old table, the new one or none, never a part.  The table that was replaced becomes the
+    spare folder, which the next refresh overwrites: there are never more than two copies.  The file system must
+    rename folders in one step, as HDFS does.
     """
-    df.write.mode("overwrite").format(fmt).save(path)
+    path = path.rstrip("/")
+    spare = f"{path}-spare"
+    df.write.mode("overwrite").format(fmt).save(spare)
+    _put_in_place(df.sparkSession, spare, path)
     return df.sparkSession.read.format(fmt).load(path)
