@@ -6,7 +6,8 @@ a semi-join keeps those of frequent phrases, and they are the relation for the n
 
 The relation has a row for each chunk of texts, with the phrases of all its positions in an array and a gap
 between two pieces of text, so joining at the next position is a merge of neighbours in one row.  Only the
-counts of a chunk's distinct phrases are shuffled, and a chunk gets back those of its phrases that are frequent.
+counts of a chunk's distinct phrases are shuffled.  Up to BROADCAST_PHRASES frequent phrases are broadcast for the
+semi-join; if there are more, each chunk gets back those of its own phrases that are frequent.
 
 A phrase is scored by where it falls apart most easily: the cut into two parts for which it is least more
 frequent than two parts in any order would be.
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +42,10 @@ _NO_WORD = _BORDERS | byte_set(b" \t")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
+def _hash_of(lang: str) -> np.uint64:
+    return split_words([b"language" + lang.encode("utf-8", "surrogatepass").hex().encode()]).hashes[0]
+
+
 def _word_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """One row for each chunk of texts of a language: its distinct words and the word at each position."""
     number = TaskContext.get().partitionId() << 32
@@ -53,7 +58,8 @@ def _word_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     continue
                 pieces = np.cumsum(_BORDERS[np.frombuffer(words.blob, np.uint8)])[words.starts]
                 gaps = np.cumsum(np.append(0, pieces[1:] != pieces[:-1]))
-                phrases, first, place, times = np.unique(words.hashes, return_index=True, return_inverse=True, return_counts=True)
+                own = words.hashes ^ _hash_of(lang)  # so that a phrase's number stands for its language too
+                phrases, first, place, times = np.unique(own, return_index=True, return_inverse=True, return_counts=True)
                 at = np.zeros(len(place) + gaps[-1], np.int32)
                 at[np.arange(len(place)) + gaps] = place + 1
                 texts_of = [words.blob[s:e].decode("utf-8", "replace") for s, e in zip(words.starts[first].tolist(), words.ends[first].tolist())]
@@ -70,49 +76,69 @@ def _longer(at: np.ndarray, phrases: np.ndarray) -> tuple[np.ndarray, ...]:
 
 def _count_longer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for lang, at, phrases in zip(batch["lang"], batch["at"], batch["phrases"]):
+        for at, phrases in zip(batch["at"], batch["phrases"]):
             found, times = np.unique(_longer(at, phrases)[1], return_counts=True)
-            yield pd.DataFrame({"lang": lang, "phrase": found, "times": times})
+            yield pd.DataFrame({"phrase": found, "times": times})
 
 
-def _list_longer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for chunk, lang, at, phrases in zip(batch["chunk"], batch["lang"], batch["at"], batch["phrases"]):
-            _, found, left, right = _longer(at, phrases)
-            found, first = np.unique(found, return_index=True)
-            yield pd.DataFrame({"chunk": chunk, "lang": lang, "phrase": found, "left": left[first], "right": right[first]})
+def _is_in(sorted_values: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which values are in a sorted list, and where."""
+    place = np.minimum(np.searchsorted(sorted_values, values), max(len(sorted_values) - 1, 0))
+    return (sorted_values[place] == values if len(sorted_values) else np.zeros(len(values), bool)), place
+
+
+def _list_longer(shared: Broadcast | None):
+    """The phrases one word longer that each chunk holds, only frequent ones if these are broadcast."""
+
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for chunk, lang, at, phrases in zip(batch["chunk"], batch["lang"], batch["at"], batch["phrases"]):
+                _, found, left, right = _longer(at, phrases)
+                if shared is not None:
+                    known, _ = _is_in(shared.value, found)
+                    found, left, right = found[known], left[known], right[known]
+                found, first = np.unique(found, return_index=True)
+                yield pd.DataFrame({"chunk": chunk, "lang": lang, "phrase": found, "left": left[first], "right": right[first]})
+
+    return rows
 
 
-def _keep_frequent(extend: bool):
-    """Occurrences of the chunk's frequent phrases, of the same length or one word longer."""
+def _keep_frequent(extend: bool, shared: Broadcast | None):
+    """Occurrences of frequent phrases, of the same length or one word longer; what lies between them shrinks to a gap."""
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for chunk, lang, at, phrases, frequent in zip(*(batch[c] for c in ("chunk", "lang", "at", "phrases", "frequent"))):
-                frequent = np.sort(frequent)
+            lists = batch["frequent"] if shared is None else [shared.value] * len(batch)
+            for chunk, lang, at, phrases, frequent in zip(batch["chunk"], batch["lang"], batch["at"], batch["phrases"], lists):
                 if extend:
                     here, found, _, _ = _longer(at, phrases)
                 else:
                     here = np.flatnonzero(at)
                     found = phrases[at[here] - 1]
-                place = np.minimum(np.searchsorted(frequent, found), len(frequent) - 1)
+                known, _ = _is_in(np.sort(frequent) if shared is None else frequent, found)
+                own, place = np.unique(found[known], return_inverse=True)
                 kept = np.zeros(len(at), np.int32)
-                kept[here] = np.where(frequent[place] == found, place + 1, 0)
-                yield pd.DataFrame({"chunk": [chunk], "lang": [lang], "at": [kept], "phrases": [frequent]})
+                kept[here[known]] = place + 1
+                kept = kept[(kept > 0) | (np.append(0, kept[:-1]) > 0)]
+                yield pd.DataFrame({"chunk": [chunk], "lang": [lang], "at": [kept], "phrases": [own]})
 
     return rows
 
 
-def _sized(counted: DataFrame) -> DataFrame:
-    """A staged table of frequent phrases, to be broadcast if it is small."""
-    return F.broadcast(counted) if counted.count() <= BROADCAST_PHRASES else counted
+def _broadcast(counted: DataFrame) -> Broadcast | None:
+    """The frequent phrases of a staged table in order, unless they are too many."""
+    if counted.count() > BROADCAST_PHRASES:
+        return None
+    return counted.sparkSession.sparkContext.broadcast(np.sort(counted.select("phrase").toPandas()["phrase"].to_numpy(np.int64)))
 
 
-def _semi_join(occurrences: DataFrame, held: DataFrame, extend: bool) -> DataFrame:
-    """Keep the phrases that ``held`` (chunk, phrase) lists for each chunk."""
-    lists = held.groupBy("chunk").agg(F.collect_list("phrase").alias("frequent"))
-    rows = occurrences.select("chunk", "lang", "at", "phrases").join(lists, "chunk")
-    return staged(rows.mapInPandas(_keep_frequent(extend), "chunk long, lang string, at array<int>, phrases array<long>"), "occurrences", ROW_GROUP_BYTES)
+def _semi_join(occurrences: DataFrame, held: DataFrame, extend: bool, shared: Broadcast | None) -> DataFrame:
+    """Keep the frequent phrases: those that are broadcast, or those that ``held`` (chunk, phrase) lists for each chunk."""
+    rows = occurrences.select("chunk", "lang", "at", "phrases")
+    if shared is None:
+        rows = rows.join(held.groupBy("chunk").agg(F.collect_list("phrase").alias("frequent")), "chunk")
+    kept = rows.mapInPandas(_keep_frequent(extend, shared), "chunk long, lang string, at array<int>, phrases array<long>")
+    return staged(kept, "occurrences", ROW_GROUP_BYTES)
 
 
 def frequent_phrases(docs: DataFrame, max_words: int = MAX_WORDS, min_times: int = MIN_TIMES, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -132,13 +158,14 @@ def frequent_phrases(docs: DataFrame, max_words: int = MAX_WORDS, min_times: int
     none = F.lit(None).cast("long")
     words = words.select("lang", "phrase", F.lit(1).alias("size"), "text", F.col("text").alias("last_word"), "a", itself.alias("firsts"), itself.alias("lasts"), none.alias("left"), none.alias("right"))
     levels = [staged(words.join(totals, "lang"), "phrases")]
-    held = in_chunk.select("chunk", "lang", "phrase").join(_sized(levels[0].select("lang", "phrase")), ["lang", "phrase"], "left_semi")
-    occurrences = _semi_join(occurrences, held, extend=False)
+    held = in_chunk.select("chunk", "phrase").join(levels[0].select("phrase"), "phrase", "left_semi")
+    occurrences = _semi_join(occurrences, held, False, _broadcast(levels[0]))
     for size in range(2, max_words + 1):
-        counts = occurrences.mapInPandas(_count_longer, "lang string, phrase long, times long")
-        counts = staged(counts.groupBy("lang", "phrase").agg(F.sum("times").alias("a")).filter(F.col("a") >= min_times), "counts")
-        held = occurrences.mapInPandas(_list_longer, "chunk long, lang string, phrase long, left long, right long").join(_sized(counts), ["lang", "phrase"])
-        held = staged(held, "held")
+        counts = occurrences.mapInPandas(_count_longer, "phrase long, times long")
+        counts = staged(counts.groupBy("phrase").agg(F.sum("times").alias("a")).filter(F.col("a") >= min_times), "counts")
+        shared = _broadcast(counts)
+        held = occurrences.mapInPandas(_list_longer(shared), "chunk long, lang string, phrase long, left long, right long")
+        held = staged(held.join(counts, "phrase"), "held")
         found = held.groupBy("lang", "phrase").agg(*[F.max(c).alias(c) for c in ("left", "right", "a")])
         left = levels[-1].select("lang", F.col("phrase").alias("left"), "text", "firsts", "n")
         right = levels[-1].select("lang", F.col("phrase").alias("right"), "last_word", "lasts")
@@ -149,7 +176,7 @@ def frequent_phrases(docs: DataFrame, max_words: int = MAX_WORDS, min_times: int
         )
         levels.append(staged(found, "phrases"))
         if size < max_words:
-            occurrences = _semi_join(occurrences, held, extend=True)
+            occurrences = _semi_join(occurrences, held, True, shared)
     every = levels[0]
     for level in levels[1:]:
         every = every.unionByName(level)
