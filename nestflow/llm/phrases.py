@@ -97,6 +97,8 @@ def _list_longer(shared: Broadcast | None):
                 if shared is not None:
                     known, _ = _is_in(shared.value, found)
                     found, left, right = found[known], left[known], right[known]
+                if not len(found):
+                    continue
                 found, first = np.unique(found, return_index=True)
                 yield pd.DataFrame({"chunk": chunk, "lang": lang, "phrase": found, "left": left[first], "right": right[first]})
 

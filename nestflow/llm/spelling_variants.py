@@ -60,7 +60,8 @@ def vocabulary(docs: DataFrame, text_col: str = "text", min_letters: int = MIN_L
             for text in batch["text"]:
                 if text:
                     found.update(runs.findall(lower_ascii(text)))
-            yield pd.DataFrame({"word": list(found.keys()), "times": list(found.values())}).astype({"times": "int64"})
+            if found:
+                yield pd.DataFrame({"word": list(found.keys()), "times": list(found.values())})
 
     counted = docs.select(F.col(text_col).alias("text")).mapInPandas(count, "word string, times long")
     return counted.groupBy("word").agg(F.sum("times").alias("n")).filter(F.col("n") >= min_times)
