@@ -77,7 +77,7 @@ def test_spelling_variants(spark):
 
 def test_vocabulary(spark):
     docs = spark.createDataFrame([("Äpfelchen ÄPFELCHEN kurz Äpfelchen1äpfelchen",), (None,), ("",), ("einmalig Äpfelchen",)], "text string")
-    assert {tuple(r) for r in spelling_variants.vocabulary(docs).collect()} == {("Äpfelchen", 3)}
+    assert {tuple(r) for r in spelling_variants.vocabulary(docs).collect()} == {("Äpfelchen", 4)}
 
 
 def plain_components(rows, size, percent):
