@@ -67,6 +67,20 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "do
     return later.select("id", "first", "last")
 
 
+def _joined(runs: pd.Series) -> pd.Series:
+    """The same lines in as few runs as possible: windows that overlap or adjoin become one."""
+    out = []
+    for found in runs:
+        joined = []
+        for first, last in sorted((run["first"], run["last"]) for run in found):
+            if joined and first <= joined[-1]["last"] + 1:
+                joined[-1]["last"] = max(joined[-1]["last"], last)
+            else:
+                joined.append({"first": first, "last": last})
+        out.append(joined)
+    return pd.Series(out, dtype=object)
+
+
 def _cut(texts: pd.Series, runs: pd.Series) -> pd.Series:
     out = []
     for text, found in zip(texts, runs):
@@ -84,7 +98,8 @@ def _cut(texts: pd.Series, runs: pd.Series) -> pd.Series:
 
 def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The same rows and columns, the later copies of repeated runs of lines cut out of the text."""
-    runs = repeated_runs(docs, min_words, id_col, text_col).groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    windows = repeated_runs(docs, min_words, id_col, text_col).groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    runs = windows.select("id", F.pandas_udf(_joined, "array<struct<first: int, last: int>>")("runs").alias("runs"))
     # Written first, so that Spark knows their size: few runs are broadcast, and the texts stay where they are.
     rows = docs.select(F.struct("*").alias("row")).join(staged(runs, "runs"), F.col(f"row.`{id_col}`") == F.col("id"), "left")
     text, found = F.col(f"row.`{text_col}`"), F.col("runs").isNotNull()
