@@ -12,15 +12,16 @@ from nestflow.plans.documents import ACCOUNT_FIELDS, account_profiles
 from nestflow.sources.tables import read_sources
 
 
-def ranked(df: DataFrame, by: str) -> DataFrame:
+def ranked(df: DataFrame, by: str, *within: str) -> DataFrame:
     """Add ``rank``: 1 plus the number of rows with a larger value; equal values share a rank.
 
-    Only the distinct values are put in order, with their numbers of rows, never the rows themselves.
+    Rows are ranked among those with the same ``within`` columns, or among all.  Only the distinct values are put in
+    order, with their numbers of rows, never the rows themselves.  None of these columns may be null.
     """
-    values = df.groupBy(by).agg(F.count(F.lit(1)).alias("_rows"))
-    larger = Window.orderBy(F.desc(by)).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = values.select(F.col(by).alias("_value"), (F.coalesce(F.sum("_rows").over(larger), F.lit(0)) + 1).alias("rank"))
-    return df.join(ranks, df[by] == ranks["_value"]).drop("_value")
+    values = df.groupBy(*within, by).agg(F.count(F.lit(1)).alias("_rows"))
+    larger = Window.partitionBy(*within).orderBy(F.desc(by)).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = values.select(*within, by, (F.coalesce(F.sum("_rows").over(larger), F.lit(0)) + 1).alias("rank"))
+    return df.join(ranks, [*within, by])
 
 
 def hot_mention_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
