@@ -87,20 +87,30 @@ def _is_in(sorted_values: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, n
     return (sorted_values[place] == values if len(sorted_values) else np.zeros(len(values), bool)), place
 
 
-def _list_longer(shared: Broadcast | None):
-    """The phrases one word longer that each chunk holds, only frequent ones if these are broadcast."""
+def _list_longer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The phrases one word longer that each chunk holds."""
+    for batch in batches:
+        for chunk, lang, at, phrases in zip(batch["chunk"], batch["lang"], batch["at"], batch["phrases"]):
+            _, found, left, right = _longer(at, phrases)
+            if len(found):
+                found, first = np.unique(found, return_index=True)
+                yield pd.DataFrame({"chunk": chunk, "lang": lang, "phrase": found, "left": left[first], "right": right[first]})
+
+
+def _list_parts(shared: Broadcast):
+    """The broadcast phrases with both their parts, each once for every task that meets it."""
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        new = np.ones(len(shared.value) + 1, bool)
         for batch in batches:
-            for chunk, lang, at, phrases in zip(batch["chunk"], batch["lang"], batch["at"], batch["phrases"]):
+            for lang, at, phrases in zip(batch["lang"], batch["at"], batch["phrases"]):
                 _, found, left, right = _longer(at, phrases)
-                if shared is not None:
-                    known, _ = _is_in(shared.value, found)
-                    found, left, right = found[known], left[known], right[known]
-                if not len(found):
-                    continue
-                found, first = np.unique(found, return_index=True)
-                yield pd.DataFrame({"chunk": chunk, "lang": lang, "phrase": found, "left": left[first], "right": right[first]})
+                known, place = _is_in(shared.value, found)
+                known &= new[place]
+                place, first = np.unique(place[known], return_index=True)
+                new[place] = False
+                if len(place):
+                    yield pd.DataFrame({"lang": lang, "phrase": shared.value[place], "left": left[known][first], "right": right[known][first]})
 
     return rows
 
@@ -166,9 +176,12 @@ def frequent_phrases(docs: DataFrame, max_words: int = MAX_WORDS, min_times: int
         counts = occurrences.mapInPandas(_count_longer, "phrase long, times long")
         counts = staged(counts.groupBy("phrase").agg(F.sum("times").alias("a")).filter(F.col("a") >= min_times), "counts")
         shared = _broadcast(counts)
-        held = occurrences.mapInPandas(_list_longer(shared), "chunk long, lang string, phrase long, left long, right long")
-        held = staged(held.join(counts, "phrase"), "held")
-        found = held.groupBy("lang", "phrase").agg(*[F.max(c).alias(c) for c in ("left", "right", "a")])
+        if shared is None:
+            held = occurrences.mapInPandas(_list_longer, "chunk long, lang string, phrase long, left long, right long")
+            held = staged(held.join(counts, "phrase", "left_semi"), "held")
+        else:
+            held = occurrences.mapInPandas(_list_parts(shared), "lang string, phrase long, left long, right long")
+        found = held.groupBy("lang", "phrase").agg(F.max("left").alias("left"), F.max("right").alias("right")).join(counts, "phrase")
         left = levels[-1].select("lang", F.col("phrase").alias("left"), "text", "firsts", "n")
         right = levels[-1].select("lang", F.col("phrase").alias("right"), "last_word", "lasts")
         found = found.join(left, ["lang", "left"]).join(right, ["lang", "right"])
