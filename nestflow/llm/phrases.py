@@ -19,6 +19,7 @@ phrases are ranked by frequency, then by their text.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
@@ -34,6 +35,7 @@ MIN_TIMES = 100
 MOST_PER_LANGUAGE = 2000
 UND = "und"
 CHUNK_BYTES = 2 << 20
+BATCH_BYTES = 8 << 20
 BROADCAST_PHRASES = 1_000_000
 ROW_GROUP_BYTES = 16 << 20
 
@@ -153,12 +155,20 @@ def _semi_join(occurrences: DataFrame, held: DataFrame, extend: bool, shared: Br
     return staged(kept, "occurrences", ROW_GROUP_BYTES)
 
 
-def frequent_phrases(docs: DataFrame, max_words: int = MAX_WORDS, min_times: int = MIN_TIMES, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """Phrases of one word up to ``max_words`` that occur ``min_times`` or more in a language.
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand rows to Python workers BATCH_BYTES at a time within the block, since a row holds a whole chunk."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
 
-    Columns: lang, phrase (a hash), size, text, a (occurrences), firsts and lasts (occurrences of its first and last
-    1, 2, ... words, itself included), left and right (the phrase without its last and first word), n (words of the language).
-    """
+
+def _mine(docs: DataFrame, max_words: int, min_times: int, text_col: str, lang_col: str) -> list[DataFrame]:
+    """The frequent phrases of each length, as written tables."""
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit(UND)).alias("lang"), F.col(text_col).alias("text"))
     schema = "chunk long, lang string, at array<int>, phrases array<long>, words array<string>, times array<long>"
     occurrences = staged(texts.mapInPandas(_word_chunks, schema), "words", ROW_GROUP_BYTES)
@@ -192,6 +202,17 @@ def frequent_phrases(docs: DataFrame, max_words: int = MAX_WORDS, min_times: int
         levels.append(staged(found, "phrases"))
         if size < max_words:
             occurrences = _semi_join(occurrences, held, True, shared)
+    return levels
+
+
+def frequent_phrases(docs: DataFrame, max_words: int = MAX_WORDS, min_times: int = MIN_TIMES, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """Phrases of one word up to ``max_words`` that occur ``min_times`` or more in a language.
+
+    Columns: lang, phrase (a hash), size, text, a (occurrences), firsts and lasts (occurrences of its first and last
+    1, 2, ... words, itself included), left and right (the phrase without its last and first word), n (words of the language).
+    """
+    with _small_batches(docs.sparkSession):
+        levels = _mine(docs, max_words, min_times, text_col, lang_col)
     every = levels[0]
     for level in levels[1:]:
         every = every.unionByName(level)
