@@ -3,7 +3,9 @@
 Every line of every file is a vector of its words weighted by their rarity among all lines.  A line is a
 licence notice when its cosine to a template is MIN_COSINE or more.  A licence file is also compared as a
 whole, its words weighted by how often it has them, with the full texts in ``license_texts``; where one
-is as close, it counts before any notice within the file.  A file with a notice or such a text has that
+is as close, it counts before any notice within the file.  The comment that a source file starts with is
+also read by paragraphs, since its notices are wrapped over several lines, and compared with HEADERS.  An
+SPDX line names the licence itself and counts before any notice.  A file with a notice or such a text has that
 licence.  One without takes the licence of the nearest directory above it (or its own) that holds a
 licence file, found by joining the directories of each path.
 
@@ -13,7 +15,8 @@ joined with the counts of their other words.
 
 Defined cases: a file without text has no notice; one without a path inherits nothing; of several
 notices in a file the closest counts, of equal ones the first name; rows that share an id and path are
-scanned as one file; of several licence files in a directory the closest match counts.
+scanned as one file; of several licence files in a directory the closest match counts.  The two BSD licences
+begin alike, so a header with no more than that beginning is taken for BSD-3-Clause.
 """
 
 from __future__ import annotations
@@ -46,6 +49,21 @@ TEMPLATES = [
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright to this work, CC0 1.0"),
 ]
 
+#: The notices that licences ask for at the start of each source file, a paragraph each.
+HEADERS = [
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at'),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions"),
+    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+    ("LGPL-3.0", "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+]
+
+_COMMENT_MARK = r"(?://+|/?\*+/?|#+|--+|;+|%+|<!--)"
+_SPDX = "SPDX-License-Identifier:"
+
 
 def license_texts() -> list[tuple[str, str]]:
     """Short names and full texts of common licences."""
@@ -146,6 +164,34 @@ def whole_licenses(files: DataFrame, texts: DataFrame, counts: DataFrame, min_co
     return best.select("id", "best.license", (-F.col("best.far")).alias("cosine"))
 
 
+def header_paragraphs(text: Column) -> Column:
+    """Paragraphs of the comment that a text starts with, without comment marks and copyright lines; none without a comment."""
+    lines = F.split(text, "\n")
+    code = F.array_position(F.transform(lines, lambda line: ~line.rlike(rf"^\s*({_COMMENT_MARK}|$)")), True)
+    comment = (
+        F.when(text.rlike(r"^\s*/\*"), F.substring_index(text, "*/", 1))
+        .when(text.rlike(r"^\s*<!--"), F.substring_index(text, "-->", 1))
+        .when(code == 0, text)
+        .otherwise(F.array_join(F.slice(lines, F.lit(1), F.greatest(code - 1, F.lit(0)).cast("int")), "\n"))
+    )
+    bare = F.regexp_replace(comment, rf"(?m)^[ \t]*{_COMMENT_MARK}?[ \t]*", "")
+    notices_only = F.regexp_replace(bare, r"(?mi)^(copyright|\(c\)|©|spdx-|!).*$", "")
+    return F.split(notices_only, r"\n\s*\n")
+
+
+def header_notices(files: DataFrame, counts: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, DataFrame]:
+    """What source files say of their licence: (id, license, cosine) by SPDX lines, and by the notices in their first comment."""
+    text = F.col("text")
+    marked = files.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter(text.rlike(rf"^\s*{_COMMENT_MARK}") | text.contains(_SPDX)).checkpoint()
+    name = r"[A-Za-z0-9.+-]+"
+    named = F.regexp_extract("text", rf"{_SPDX}[ \t]*\(?({name}(?: (?:AND|OR|WITH) {name})*)", 1)
+    short = F.regexp_replace(named, r"-only\b|-or-later\b|\+", "").alias("license")
+    spdx = marked.select("id", short).filter("license != ''").groupBy("id").agg(F.min("license").alias("license")).withColumn("cosine", F.lit(1.0))
+    paragraphs = marked.select("id", F.explode(header_paragraphs(text)).alias("text")).select("id", F.translate("text", "\n", " ").alias("text"))
+    templates = files.sparkSession.createDataFrame(HEADERS, "license string, notice string")
+    return spdx, notices(paragraphs, templates, id_col="id", counts=counts)
+
+
 def scan_licenses(files: DataFrame, templates: DataFrame | None = None, id_col: str = "doc_id", path_col: str = "path", text_col: str = "text") -> DataFrame:
     """(id, path, license, cosine, origin) for every file; origin is 'notice', 'directory' or null."""
     spark = files.sparkSession
@@ -156,7 +202,11 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, id_col:
     named = files.filter(F.element_at(F.split(place, "/"), -1).rlike(LICENSE_FILE))
     texts = spark.createDataFrame(license_texts(), "license string, text string")
     whole = whole_licenses(named, texts, counts, id_col=id_col, text_col=text_col).checkpoint()
-    found = notices(files, templates, id_col=id_col, text_col=text_col, counts=counts).join(whole, "id", "left_anti").unionByName(whole).checkpoint()
+    spdx, headers = header_notices(files, counts, id_col, text_col)
+    near = notices(files, templates, id_col=id_col, text_col=text_col, counts=counts).unionByName(headers)
+    near = near.groupBy("id").agg(F.min(F.struct((-F.col("cosine")).alias("far"), "license")).alias("best")).select("id", "best.license", (-F.col("best.far")).alias("cosine"))
+    named = spdx.unionByName(near.join(spdx, "id", "left_anti"))
+    found = named.join(whole, "id", "left_anti").unionByName(whole).checkpoint()
     own = files.select(F.col(id_col).alias("id"), place.alias("path"), F.regexp_replace(place, "/?[^/]*$", "").alias("directory"), F.element_at(F.split(place, "/"), -1).alias("name"))
 
     license_files = own.filter(F.col("name").rlike(LICENSE_FILE)).join(found, "id")
