@@ -1,4 +1,4 @@
-"""Jobs about accounts: the most mentioned ones, and a search document for each."""
+"""Jobs about accounts: the most mentioned ones, a search document for each, and how influential they are."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nestflow.functions.json import to_sparse_json
+from nestflow.operators.influence import influence
 from nestflow.operators.keys import require_unique_key
 from nestflow.operators.nesting import attach_children, nest_columns, resolve_bridge
 from nestflow.plans.documents import ACCOUNT_FIELDS, account_profiles
@@ -58,3 +59,24 @@ def account_search_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     members = [(f, F.col(f"profile.{f}")) for f in ACCOUNT_FIELDS]
     members += [("post_count", F.coalesce("post_count", F.lit(0))), ("hashtags", F.col("hashtags"))]
     return rows.select("id", to_sparse_json(nest_columns(members)).alias("jsn"))
+
+
+def endorsements(tables: dict[str, DataFrame]) -> DataFrame:
+    """Distinct pairs of accounts (source, target): source mentions target in a post, or reposts one of its posts."""
+    posts = tables["tweets"].where(F.col("author_id").isNotNull()).select("id", "parent_id", F.col("author_id").alias("source"))
+    written = posts.select(F.col("id").alias("tweet_id"), "source").distinct()
+    mentions = written.join(tables["tweet_mentions"].select("tweet_id", F.col("account_id").alias("target")).distinct(), "tweet_id")
+    reposts = posts.where(F.col("parent_id").isNotNull()).select("source", F.col("parent_id").alias("tweet_id")).distinct()
+    reposted = reposts.join(written.withColumnRenamed("source", "target"), "tweet_id")
+    pairs = mentions.select("source", "target").union(reposted.select("source", "target")).where("source != target").distinct()
+    known = tables["accounts"].select("id")
+    return pairs.join(known, pairs["source"] == known["id"], "left_semi").join(known, pairs["target"] == known["id"], "left_semi")
+
+
+def account_influence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every account by who mentions and reposts it: id, n_endorsers, n_endorsed, score.
+
+    Search can rank the posts of influential accounts higher by the score.
+    """
+    tables = read_sources(spark, source_dir)
+    return influence(tables["accounts"].select("id").where(F.col("id").isNotNull()).distinct(), endorsements(tables))
