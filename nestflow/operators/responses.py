@@ -61,7 +61,10 @@ def response_class(status: Column | str, body: Column | str) -> Column:
 
 
 def with_parsed_body(responses: DataFrame, strict: bool = True) -> DataFrame:
-    """Add ``body``, the parsed body of each status-200 response."""
+    """Add ``body``, the parsed body of each status-200 response.
+
+    This lets the session's variants repeat a key, and stays so: the bodies are only parsed when the result is computed.
+    """
     # JSON allows an object to repeat a key; the last one counts.
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return responses.withColumn("body", parsed_body("status", "content", strict))

@@ -14,6 +14,8 @@ executor recomputes one round, not the whole history.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ def _persist(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def thread_roots(links: DataFrame, id_col: str = "id", parent_col: str = "parent_id", max_rounds: int = 64) -> DataFrame:
+def thread_roots(links: DataFrame, id_col: str = "id", parent_col: str = "parent_id") -> DataFrame:
     """For every distinct id: tweet_id, root_id, depth and status.
 
     The parent of an id is the smallest non-null parent among its rows.  status
@@ -62,7 +64,7 @@ def thread_roots(links: DataFrame, id_col: str = "id", parent_col: str = "parent
     )
     pending = nodes.where(F.col("terminal").isNull()).select("id", F.col("parent").alias("ptr"), F.lit(1).alias("dist"))
 
-    for round_no in range(max_rounds):
+    for round_no in count():
         if pending.limit(1).count() == 0:
             break
         id_type = nodes.schema["id"].dataType

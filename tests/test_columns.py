@@ -139,3 +139,15 @@ def test_point_coordinates_skip_other_shapes(spark):
 def test_json_numbers_may_have_any_length():
     assert is_strict_json_text("9" * 5000)
     assert not is_strict_json_text("9" * 5000 + "x")
+
+
+@pytest.mark.parametrize("depth", [3, 100_000])
+def test_json_of_any_depth(depth):
+    def nested(inner: str) -> str:
+        return '[{"a]": ' * depth + inner + ', "b": 1}, 2]' * depth
+
+    for good in ["3", '"x\\n]\\u00e9"', "[]", "{}", "[1, [2], 3]", "-1.5e3"]:
+        assert is_strict_json_text(nested(good)), good
+    for bad in ["", "NaN", "1[2]", "[2]1", "-[2]", "{[]: 1}", '"\\q"', '"a\nb"', "[1,]", "[1}", "]", "[", '"', "{1: 2}", "01"]:
+        assert not is_strict_json_text(nested(bad)), bad
+    assert not is_strict_json_text(nested("3") + "]") and not is_strict_json_text("[" + nested("3")) and not is_strict_json_text(nested("3") + " 4")
