@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from nestflow.operators.keys import KeyViolation
+from nestflow.operators.nesting import embed_parent
 from nestflow.plans import document_jobs
 from nestflow.session import ensure_checkpoint_dir
 from nestflow.sources.tables import SOURCE_SCHEMAS
@@ -99,6 +100,31 @@ def test_posts_are_joined_once_and_no_scratch_is_left(spark, sf001):
     assert set(os.listdir(scratch)) == before
 
 
+def test_posts_without_a_parent_are_not_shuffled(spark):
+    posts = spark.createDataFrame([("a", None), ("b", "a"), ("c", "x")], "tweet_id string, parent_id string")
+    parents = spark.createDataFrame([("a", "first"), ("a", "second")], "id string, root string")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        joined = embed_parent(posts, parents, "parent_id", "id", "root", "parent")
+        alone, children = joined._jdf.queryExecution().executedPlan().toString().split("\n+- ", 1)
+        assert alone.startswith("Union") and "Exchange" not in alone and "Exchange" in children
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted(map(tuple, joined.collect()), key=str) == [("a", None, None), ("b", "a", "first"), ("b", "a", "second"), ("c", "x", None)]
+
+
+def test_only_posts_with_several_documents_are_numbered_one_by_one(spark, odd, tmp_path):
+    builder = document_jobs._builder(spark, odd, str(tmp_path))
+    numbered = document_jobs.numbered_documents(builder)
+    several = Counter(r["tweet_id"] for r in numbered.collect())
+    written = Counter(r["tweet_id"] for r in spark.read.parquet(f"{tmp_path}/several/rows").select("tweet_id").collect())
+    assert written == Counter({i: n for i, n in several.items() if n > 1 or i is None}) and len(written) < len(several)
+    _check_numbering(numbered)
+
+
 def test_builds_of_two_folders_stay_apart(spark, sf001, odd):
     first = document_jobs.tweet_documents(spark, sf001)
     document_jobs.tweet_documents(spark, odd)
