@@ -199,8 +199,9 @@ class PostDocuments:
         ROOT_FIELDS members, then first_id and n_docs when ``numbers`` has them.
         With ``only_their_links`` the link arrays are folded only for the ids of
         ``tweets`` (a semi-join that Catalyst pushes below the aggregation), for
-        builds over a small part of the posts.  ``only`` (one column of ids) keeps
-        those posts; it joins them with their links, so texts are not shuffled for it.
+        builds over a small part of the posts.  ``only`` (distinct ids and
+        any columns to add) keeps those posts; it joins them with their links, so texts
+        are not shuffled for it.
         """
         t = self.tables["tweets"] if tweets is None else tweets
         ts_type = t.schema["happended_at"].dataType
@@ -216,7 +217,7 @@ class PostDocuments:
         )
         rows = attach_lookup(rows, countries, "country_id", "id", broadcast_max_rows=COUNTRY_BROADCAST_MAX_ROWS)
         if only is not None:
-            rows = rows.join(only.select(F.col(only.columns[0]).alias("_only")), F.col("id") == F.col("_only"), "left_semi")
+            rows = rows.join(only.withColumnRenamed(only.columns[0], "_only"), F.col("id") == F.col("_only"))
         rows = attach_children(rows, mentions, "id", "tweet_id")
         rows = attach_children(rows, hashtags, "id", "tweet_id")
         if numbers is not None:
@@ -236,6 +237,7 @@ class PostDocuments:
             "country_code",
             "country_name",
             *(["first_id", "n_docs"] if numbers is not None else []),
+            *(only.columns[1:] if only is not None else []),
         )
 
     def roots(self, require_links: bool = True, among: DataFrame | None = None) -> DataFrame:
@@ -263,20 +265,19 @@ class PostDocuments:
     ) -> DataFrame:
         """(tweet_id, doc, happended_at_ts) per post row, times country and parent matches.
 
-        ``tweets`` are the posts to build, by default all; ``only`` (one column of ids) keeps some of them.
+        ``tweets`` are the posts to build, by default all; ``only`` (distinct ids and any
+        columns to add to the result) keeps some of them.
         """
         rows = self._write(self.post_rows(tweets, only_their_links=tweets is not None, only=only), "posts")
         if tweets is None and only is None:
             parents = roots_of(rows, require_links)
         else:
             parents = self.roots(require_links, among=rows.select("parent_id").where(F.col("parent_id").isNotNull()))
-        return with_parents(rows, parents).select("tweet_id", "happended_at_ts", "doc")
+        return with_parents(rows, parents).select("tweet_id", "happended_at_ts", "doc", *(only.columns[1:] if only is not None else []))
 
-    def document_texts(
-        self, tweets: DataFrame | None = None, require_links: bool = True, only: DataFrame | None = None
-    ) -> DataFrame:
+    def document_texts(self, tweets: DataFrame | None = None, require_links: bool = True) -> DataFrame:
         """(tweet_id, jsn) per post document."""
-        return self.documents(tweets, require_links, only).select("tweet_id", to_sparse_json("doc").alias("jsn"))
+        return self.documents(tweets, require_links).select("tweet_id", to_sparse_json("doc").alias("jsn"))
 
     def numbered_rows(self, require_links: bool = True) -> DataFrame:
         """The written rows of all posts with the numbers of their documents."""

@@ -41,10 +41,9 @@ def thread_search_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     tables = read_sources(spark, source_dir)
     threads = thread_roots(tables["tweets"].select("id", "parent_id")).where(F.col("root_id").isNotNull())
-    tops = threads.where(F.col("tweet_id") == F.col("root_id")).select(F.col("root_id").alias("id"))
+    tops = threads.where(F.col("tweet_id") == F.col("root_id")).select("root_id")
     reach = repost_reach(tables, threads.where(F.col("tweet_id") != F.col("root_id")).select("tweet_id", "root_id"))
-    docs = PostDocuments(tables).documents(tweets=tables["tweets"].join(tops, "id", "left_semi"))
-    rows = docs.join(reach, docs["tweet_id"] == reach["root_id"], "left")
+    rows = PostDocuments(tables).documents(only=tops.join(reach, "root_id", "left"))
     members = [(f, F.col(f"doc.{f}")) for f in DOCUMENT_FIELDS]
     members += [(f, F.coalesce(f, F.lit(0))) for f in ("repost_count", "reposter_count")]
     members += [(f, F.col(f)) for f in ("last_repost_at", "repost_hashtags")]

@@ -14,6 +14,7 @@ import pytest
 from nestflow.operators.keys import KeyViolation
 from nestflow.operators.nesting import embed_parent
 from nestflow.plans import document_jobs
+from nestflow.plans.documents import PostDocuments
 from nestflow.session import ensure_checkpoint_dir
 from nestflow.sources.tables import SOURCE_SCHEMAS
 from plain_builders import account_doc, build_documents, canonical, rows
@@ -116,13 +117,27 @@ def test_posts_without_a_parent_are_not_shuffled(spark):
     assert sorted(map(tuple, joined.collect()), key=str) == [("a", None, None), ("b", "a", "first"), ("b", "a", "second"), ("c", "x", None)]
 
 
-def test_only_posts_with_several_documents_are_numbered_one_by_one(spark, odd, tmp_path):
-    builder = document_jobs._builder(spark, odd, str(tmp_path))
-    numbered = document_jobs.numbered_documents(builder)
-    several = Counter(r["tweet_id"] for r in numbered.collect())
-    written = Counter(r["tweet_id"] for r in spark.read.parquet(f"{tmp_path}/several/rows").select("tweet_id").collect())
-    assert written == Counter({i: n for i, n in several.items() if n > 1 or i is None}) and len(written) < len(several)
-    _check_numbering(numbered)
+def test_only_posts_with_several_documents_are_numbered_one_by_one(spark, tmp_path):
+    made = {
+        "accounts": [{"id": 1, "name": "Ann"}],
+        "countries": [{"id": 1, "code": "AA"}, {"id": 2, "code": "BB"}, {"id": 2, "code": "CC"}],
+        "hashtags": [{"id": 1, "value": "tag"}],
+        "tweets": [
+            {"id": "a", "country_id": 1}, {"id": "b", "country_id": 2}, {"id": "c", "parent_id": "b"}, {"id": "d", "parent_id": "a"},
+            {"id": "e"}, {"id": "e", "content": "again"}, {"id": "f", "parent_id": "e"}, {"id": None}, {"id": "g"},
+        ],
+        "tweet_mentions": [{"tweet_id": i, "account_id": 1} for i in "ab"] + [{"tweet_id": "e", "account_id": 9}],
+        "tweet_hashtags": [{"tweet_id": i, "hashtag_id": 1} for i in "abe"],
+    }
+    frames = {}
+    for name, columns in SOURCE_SCHEMAS.items():
+        kind = ", ".join(f"{c} {t}" for c, t in columns.items())
+        frames[name] = spark.createDataFrame([tuple(r.get(c) for c in columns) for r in made[name]], kind)
+    numbered = document_jobs.numbered_documents(PostDocuments(frames, scratch=str(tmp_path)))
+    # b has two countries and so has its repost c; e is written twice but no parent of f, since its mention leads nowhere.
+    assert [tuple(r) for r in numbered.select("id", "tweet_id").orderBy("id").collect()] == list(enumerate([None, *"abbccdeefg"], 1))
+    one_by_one = spark.read.parquet(f"{tmp_path}/several/rows").select("tweet_id").collect()
+    assert Counter(r["tweet_id"] for r in one_by_one) == {None: 1, "b": 2, "c": 2, "e": 2}
 
 
 def test_builds_of_two_folders_stay_apart(spark, sf001, odd):
