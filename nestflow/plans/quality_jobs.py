@@ -100,11 +100,12 @@ def multiplied_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Post ids with more than one document: n_rows, n_docs, n_distinct_docs.
 
     Documents serialise arrays in sorted order, so equal documents have equal
-    text and distinct texts are distinct documents.
+    text and distinct texts are distinct documents.  Texts are told apart by their
+    digests, which are all that is shuffled.
     """
     b = PostDocuments(read_sources(spark, source_dir))
     docs = b.document_texts()
-    per_text = docs.groupBy("tweet_id", "jsn").agg(F.count(F.lit(1)).alias("_n"))
+    per_text = docs.groupBy("tweet_id", F.unhex(F.sha2("jsn", 256)).alias("_digest")).agg(F.count(F.lit(1)).alias("_n"))
     per_id = per_text.groupBy("tweet_id").agg(
         F.sum("_n").cast("bigint").alias("n_docs"), F.count(F.lit(1)).alias("n_distinct_docs")
     )
