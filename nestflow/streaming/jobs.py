@@ -11,13 +11,14 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestflow.operators import batching as B
 from nestflow.operators import responses as R
+from nestflow.operators.nesting import fits_broadcast
 from nestflow.plans.documents import PostDocuments
-from nestflow.session import path_exists, table_path
+from nestflow.session import path_exists, scratch_folder, table_path
 from nestflow.sources.bulk_sink import send_bulk, store_bulk
 from nestflow.sources.tables import (
     QUEUE_SCHEMA,
@@ -30,6 +31,7 @@ from nestflow.sources.tables import (
 
 EXPORT_INDEX = "tweets_raw"
 BATCH_SIZE = 1000
+RENEWED_BROADCAST_MAX_ROWS = 100_000
 
 
 def stream_location(spark: SparkSession, job: str, source_dir: str) -> str:
@@ -123,12 +125,16 @@ def response_classes_per_minute(spark: SparkSession, source_dir: str) -> DataFra
 def latest_documents(docs_path: str, spark: SparkSession) -> DataFrame:
     """(tweet_id, jsn) from the newest epoch that wrote each post id.
 
-    A window partitioned by post id keeps the rows of that id's largest epoch;
-    each partition holds the few rows of one id, never a hot group.
+    The ids written in several epochs are found without their texts, and while
+    they are few they are broadcast, so the documents stay in place.
     """
     versions = spark.read.parquet(docs_path)
-    newest = F.max("epoch").over(Window.partitionBy("tweet_id"))
-    return versions.withColumn("_newest", newest).where(F.col("epoch") == F.col("_newest")).select("tweet_id", "jsn")
+    epochs = versions.groupBy(F.col("tweet_id").alias("_id")).agg(F.max("epoch").alias("_newest"), F.min("epoch").alias("_oldest"))
+    renewed = epochs.where("_newest > _oldest").select("_id", "_newest")
+    if fits_broadcast(renewed, RENEWED_BROADCAST_MAX_ROWS):
+        renewed = F.broadcast(renewed)
+    marked = versions.join(renewed, F.col("tweet_id").eqNullSafe(F.col("_id")), "left")
+    return marked.where("_newest IS NULL OR epoch = _newest").select("tweet_id", "jsn")
 
 
 def stream_tweet_documents(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -143,7 +149,8 @@ def stream_tweet_documents(spark: SparkSession, source_dir: str, max_files_per_t
        arrive after its reposts);
     3. builds the documents of every staged row with an affected id, from the
        staged posts and the static tables, folding only those posts' links and
-       building only the parents they need;
+       building only the parents they need.  The first micro-batch affects every
+       staged post, so it is built as a whole;
     4. writes them under its epoch (again replacing a replayed epoch).
 
     The documents table is the newest epoch of every post id, so a document
@@ -157,15 +164,16 @@ def stream_tweet_documents(spark: SparkSession, source_dir: str, max_files_per_t
     posts_stream = stream_table(spark, source_dir, "tweets", declared, max_files_per_trigger)
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{posts_path}/epoch={epoch}")
+        batch.write.mode("overwrite").option("compression", "zstd").parquet(f"{posts_path}/epoch={epoch}")
         staged = spark.read.parquet(posts_path).where(F.col("epoch") <= epoch).select(*declared)
         new_ids = spark.read.parquet(f"{posts_path}/epoch={epoch}").select(F.col("id").alias("_new"))
         reposts = staged.join(new_ids, F.col("parent_id") == F.col("_new"), "left_semi").select("id")
         affected = new_ids.select(F.col("_new").alias("id")).unionByName(reposts).distinct()
         subset = staged.join(affected.withColumnRenamed("id", "_id"), F.col("id") == F.col("_id"), "left_semi")
-        builder = PostDocuments({**static, "tweets": staged})
-        docs = builder.document_texts(tweets=subset)
-        docs.write.mode("overwrite").parquet(f"{docs_path}/epoch={epoch}")
+        with scratch_folder(spark, "documents") as scratch:
+            builder = PostDocuments({**static, "tweets": staged}, scratch=scratch)
+            docs = builder.document_texts(tweets=subset if epoch else None)
+            docs.write.mode("overwrite").option("compression", "zstd").parquet(f"{docs_path}/epoch={epoch}")
 
     _run(posts_stream.writeStream.foreachBatch(apply), f"{base}/checkpoint")
     return latest_documents(docs_path, spark)
