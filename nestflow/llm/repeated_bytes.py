@@ -12,8 +12,8 @@ most significant digit first and drops whatever is alone in its group after each
    holds one of those too, so stretches that share neither have no window in common.
 4. The last digit is a whole window, for the few stretches that are left.
 
-Equal groups are exactly the repeated windows.  Groups are counted and joined, never gathered, so one
-that holds a large part of the corpus spreads over many tasks.
+Equal groups are exactly the repeated windows.  The first three passes need one shuffle, by the first digit, and
+the last one another.  Within a partition Spark sorts the rows, spilling them to disk where a group is large.
 
 Defined cases: a null text is empty; a text shorter than DEPTH keeps all bytes; a row without an id is neither cut nor compared;
 rows that share an id are cut at the same places, so different texts need different ids.
@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nestflow.llm.staging import staged
@@ -35,6 +35,7 @@ from nestflow.llm.words import as_bytes, mix, slices
 DEPTH = 100
 DIGIT = 32  # a power of two
 SLICE_BYTES = 1 << 16
+SPAN_BITS = 7  # a stretch has at most DEPTH - DIGIT + 1 windows
 
 _BYTES = np.random.default_rng(5).integers(1, 2**63, 256, dtype=np.uint64)
 # One factor for each doubling; 3 modulo 4, so that swapped halves never cancel out.
@@ -98,34 +99,37 @@ def stretches(text: bytes) -> tuple[np.ndarray, ...]:
     return tuple(np.concatenate(column) for column in zip(*parts))
 
 
-def _stretch_rows(with_place: bool):
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = as_bytes(batch["text"])
-            for a, b in slices(texts, 4 << 20):
-                found = [stretches(t) for t in texts[a:b]]
-                digit = np.concatenate([f[0] for f in found]).view(np.int64)
-                if not with_place:
-                    yield pd.DataFrame({"digit": digit})
-                    continue
-                first, last, full, left, right = (np.concatenate([f[k] for f in found]) for k in range(1, 6))
-                ids = np.repeat(batch["id"].to_numpy()[a:b], [len(f[0]) for f in found])
-                yield pd.DataFrame({"digit": digit, "full": full.view(np.int64), "id": ids, "first": first, "last": last, "left": left, "right": right})
+def first_and_last(place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last window of stretches, which one number holds: the first and, in SPAN_BITS bits, how many follow."""
+    first = place >> SPAN_BITS
+    return first, first + (place & ((1 << SPAN_BITS) - 1))
+
 
-    return rows
+def _stretch_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The stretches of all texts, with both sides in one number."""
+    for batch in batches:
+        texts = as_bytes(batch["text"])
+        for a, b in slices(texts, 4 << 20):
+            found = [stretches(t) for t in texts[a:b]]
+            digit, first, last, full, left, right = (np.concatenate([f[k] for f in found]) for k in range(6))
+            ids = np.repeat(batch["id"].to_numpy()[a:b], [len(f[0]) for f in found])
+            place = first << SPAN_BITS | (last - first)
+            sides = left.astype(np.int64) << 32 | right.view(np.uint32)
+            yield pd.DataFrame({"digit": digit.view(np.int64), "full": full.view(np.int64), "id": ids, "place": place, "sides": sides})
 
 
-def open_windows(text: bytes, digit: np.ndarray, first: np.ndarray, last: np.ndarray, on_right: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """First digit, hash and place of the windows of one text that another text may hold too.
+def open_windows(text: bytes, digit: np.ndarray, place: np.ndarray, on_left: np.ndarray, on_right: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Half the first digit, hash and first byte of the windows of one text that another text may hold too.
 
-    The arguments name its stretches that are still to be compared, once for each side that another stretch shares.
+    The arguments name its stretches, by half their first digit and their place, that are still to be
+    compared, and on which sides another stretch has the same digit.
     """
-    order = np.lexsort((digit, last, first))
-    digit, first, last, on_right = digit[order], first[order], last[order], on_right[order]
-    new = np.append(True, (first[1:] != first[:-1]) | (last[1:] != last[:-1]) | (digit[1:] != digit[:-1]))
+    order = np.lexsort((digit, place))
+    digit, place = digit[order], place[order]
+    new = np.append(True, (place[1:] != place[:-1]) | (digit[1:] != digit[:-1]))
     stretch = np.cumsum(new) - 1
-    digit, first, last = digit[new], first[new], last[new]
-    left_shared, right_shared = (np.bincount(stretch, on_right == side) > 0 for side in (False, True))
+    left_shared, right_shared = (np.bincount(stretch, side[order]) > 0 for side in (on_left, on_right))
+    digit, (first, last) = digit[new], first_and_last(place[new])
     for number in np.unique(first // SLICE_BYTES):
         at = int(number) * SLICE_BYTES
         if at + DEPTH > len(text):
@@ -133,7 +137,7 @@ def open_windows(text: bytes, digit: np.ndarray, first: np.ndarray, last: np.nda
         digits = digit_hashes(np.frombuffer(text, np.uint8)[at : at + SLICE_BYTES + DEPTH - 1])
         least = _first_least(digits, DEPTH - DIGIT + 1)
         here = np.flatnonzero((first // SLICE_BYTES == number) & (last - at < len(least)))
-        here = here[digits[least[first[here] - at]].view(np.int64) == digit[here]]
+        here = here[digits[least[first[here] - at]].view(np.int64) >> 32 == digit[here]]
         times = last[here] - first[here] + 1
         row = np.repeat(here, times)
         starts = first[row] - at + np.arange(len(row)) - np.repeat(np.cumsum(times) - times, times)
@@ -148,44 +152,44 @@ def _single_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         texts = as_bytes(batch["text"])
         for a, b in slices(texts):
             part = batch.iloc[a:b]
-            places = zip(*(part[c] for c in ("digit", "first", "last", "on_right")))
+            places = zip(*(part[c] for c in ("digit", "place", "on_left", "on_right")))
             found = [(i, *w) for i, text, p in zip(range(a, b), texts[a:b], places) for w in open_windows(text, *p)]
             if found:
                 digit, window, first = (np.concatenate([f[k] for f in found]) for k in (1, 2, 3))
                 ids = batch["id"].to_numpy()[np.repeat([f[0] for f in found], [len(f[1]) for f in found])]
-                yield pd.DataFrame({"digit": (digit >> 32).astype(np.int32), "window": window, "id": ids, "first": first})
+                yield pd.DataFrame({"digit": digit, "window": window, "id": ids, "first": first})
 
 
 def repeated_windows(texts: DataFrame) -> DataFrame:
-    """Runs (id, first, last) of windows, by their first byte, that also start earlier; ``texts`` has id and text."""
+    """Runs (id, place) of windows that also start earlier; ``texts`` has id and text."""
     kind = texts.schema["id"].dataType.simpleString()
     texts = texts.filter("id IS NOT NULL")
-    digits = texts.mapInPandas(_stretch_rows(False), "digit long").groupBy("digit").agg(F.count("*").alias("n"))
-    rows = texts.mapInPandas(_stretch_rows(True), f"digit long, full long, id {kind}, first long, last long, left int, right int")
-    left = staged(rows.join(digits.filter("n > 1").select("digit"), "digit"), "stretches")
-
-    place = F.struct("id", "first")
-    keeper = F.struct("id", "first", "last").alias("keeper")
-    sides = [F.any_value(side).alias(side) for side in ("left", "right")]
-    earliest = staged(left.groupBy("digit", "full").agg(F.min(keeper).alias("keeper"), F.count("*").alias("n"), *sides), "earliest")
-    repeats = left.join(earliest.filter("n > 1"), ["digit", "full"]).filter(place > F.struct("keeper.id", "keeper.first")).select("id", "first", "last")
-
-    # One number stands for first digit, side and digit there: chance equals only add windows to compare.
-    beside = earliest.select("digit", "keeper.*", F.posexplode(F.array("left", "right")).alias("side", "value")).filter("value != 0")
-    beside = beside.select(F.xxhash64("digit", "side", "value").alias("key"), "digit", "id", "first", "last", (F.col("side") == 1).alias("on_right"))
-    shared = beside.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
-    places = [F.col(f"open.{c}").alias(c) for c in ("digit", "first", "last", "on_right")]
-    compared = beside.join(shared, "key").groupBy("id").agg(F.collect_list(F.struct("digit", "first", "last", "on_right")).alias("open")).select("id", *places)
-    windows = staged(texts.join(compared, "id").mapInPandas(_single_windows, f"digit int, window long, id {kind}, first long"), "windows")
-    first_seen = windows.groupBy("digit", "window").agg(F.min(place).alias("keeper"), F.count("*").alias("n")).filter("n > 1")
-    single = windows.join(first_seen, ["digit", "window"]).filter(place > F.col("keeper"))
-    return repeats.union(single.select("id", "first", F.col("first").alias("last")))
-
-
-def _merged(found: np.ndarray, depth: int, size: int) -> list[tuple[int, int]]:
+    rows = texts.mapInPandas(_stretch_rows, f"digit long, full long, id {kind}, place long, sides long").repartition("digit")
+
+    # All groups below lie within one first digit, so they need no further shuffle.
+    equal = Window.partitionBy("digit", "full").orderBy("id", "place")
+    rows = rows.withColumn("copy", F.struct("id", "place") > F.first(F.struct("id", "place")).over(equal))
+    rows = rows.withColumn("n", F.count("*").over(Window.partitionBy("digit"))).filter("n > 1")
+    for name, side in (("on_left", F.shiftright("sides", 32)), ("on_right", F.col("sides").bitwiseAND(0xFFFFFFFF))):
+        rows = rows.withColumn("side", side)
+        others = F.count_if(~F.col("copy")).over(Window.partitionBy("digit", "side"))
+        rows = rows.withColumn(name, ~F.col("copy") & (F.col("side") != 0) & (others > 1))
+    half = F.when(~F.col("copy"), F.shiftright("digit", 32)).cast("int").alias("digit")
+    found = staged(rows.filter("copy OR on_left OR on_right").select(half, "id", "place", "copy", "on_left", "on_right"), "stretches")
+
+    names = ("digit", "place", "on_left", "on_right")
+    compared = found.filter("NOT copy").groupBy("id").agg(F.collect_list(F.struct(*names)).alias("open"))
+    compared = compared.select("id", *(F.col(f"open.{c}").alias(c) for c in names))
+    windows = texts.join(compared, "id").mapInPandas(_single_windows, f"digit int, window long, id {kind}, first long")
+    equal = Window.partitionBy("digit", "window").orderBy("id", "first")
+    single = windows.withColumn("copy", F.struct("id", "first") > F.first(F.struct("id", "first")).over(equal)).filter("copy")
+    return found.filter("copy").select("id", "place").union(single.select("id", F.shiftleft("first", SPAN_BITS)))
+
+
+def _merged(places: np.ndarray, depth: int, size: int) -> list[tuple[int, int]]:
     """Bytes covered by the windows as maximal runs, the end exclusive."""
     runs: list[tuple[int, int]] = []
-    for first, last in found[np.argsort(found[:, 0], kind="stable")].tolist():
+    for first, last in zip(*(ends.tolist() for ends in first_and_last(np.sort(places)))):
         if runs and first <= runs[-1][1]:
             runs[-1] = (runs[-1][0], max(runs[-1][1], last + depth))
         else:
@@ -197,13 +201,13 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """(id, kept, n_bytes, removed) per document: the bytes left, the size before, and the runs removed."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    runs = repeated_windows(texts).groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("found"))
+    runs = repeated_windows(texts).groupBy("id").agg(F.collect_list("place").alias("found"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for doc_id, text, found in zip(batch["id"], as_bytes(batch["text"]), batch["found"]):
-                removed = _merged(np.array([(r["first"], r["last"]) for r in found]), DEPTH, len(text)) if found is not None else []
+                removed = _merged(found, DEPTH, len(text)) if found is not None else []
                 borders = [0, *(x for run in removed for x in run), len(text)]
                 kept = b"".join(text[a:b] for a, b in zip(borders[::2], borders[1::2]))
                 rows.append((doc_id, kept, len(text), [{"start": a, "end": b} for a, b in removed]))

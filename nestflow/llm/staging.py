@@ -13,6 +13,8 @@ def staged(df: DataFrame, name: str, row_group_bytes: int | None = None) -> Data
     Readers take a row group at a time, so rows with large arrays need small ones.
     """
     path = scratch_path(df.sparkSession, name)
-    writer = df.write if row_group_bytes is None else df.write.option("parquet.block.size", row_group_bytes)
+    writer = df.write.option("compression", "zstd")
+    if row_group_bytes is not None:
+        writer = writer.option("parquet.block.size", row_group_bytes)
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
