@@ -77,10 +77,11 @@ def _longer(at: np.ndarray, phrases: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _count_longer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How often each chunk holds each phrase one word longer, and the part of the texts that the chunk is from."""
     for batch in batches:
-        for at, phrases in zip(batch["at"], batch["phrases"]):
+        for chunk, at, phrases in zip(batch["chunk"], batch["at"], batch["phrases"]):
             found, times = np.unique(_longer(at, phrases)[1], return_counts=True)
-            yield pd.DataFrame({"phrase": found, "times": times})
+            yield pd.DataFrame({"phrase": found, "times": times, "source": chunk >> 32})
 
 
 def _is_in(sorted_values: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -99,16 +100,17 @@ def _list_longer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 yield pd.DataFrame({"chunk": chunk, "lang": lang, "phrase": found, "left": left[first], "right": right[first]})
 
 
-def _list_parts(shared: Broadcast):
-    """The broadcast phrases with both their parts, each once for every task that meets it."""
+def _list_parts(shared: Broadcast, sources: Broadcast):
+    """The broadcast phrases with both their parts, each from the one source that is named for it."""
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         new = np.ones(len(shared.value) + 1, bool)
         for batch in batches:
-            for lang, at, phrases in zip(batch["lang"], batch["at"], batch["phrases"]):
+            for chunk, lang, at, phrases in zip(batch["chunk"], batch["lang"], batch["at"], batch["phrases"]):
                 _, found, left, right = _longer(at, phrases)
-                known, place = _is_in(shared.value, found)
-                known &= new[place]
+                wanted = new[:-1] & (sources.value == chunk >> 32)
+                known, place = _is_in(shared.value[wanted], found)
+                place = np.flatnonzero(wanted)[place] if wanted.any() else place
                 place, first = np.unique(place[known], return_index=True)
                 new[place] = False
                 if len(place):
@@ -124,15 +126,17 @@ def _keep_frequent(extend: bool, shared: Broadcast | None):
         for batch in batches:
             lists = batch["frequent"] if shared is None else [shared.value] * len(batch)
             for chunk, lang, at, phrases, frequent in zip(batch["chunk"], batch["lang"], batch["at"], batch["phrases"], lists):
+                frequent = np.sort(frequent) if shared is None else frequent
                 if extend:
                     here, found, _, _ = _longer(at, phrases)
+                    known, _ = _is_in(frequent, found)
+                    own, place = np.unique(found[known], return_inverse=True)
+                    kept = np.zeros(len(at), np.int32)
+                    kept[here[known]] = place + 1
                 else:
-                    here = np.flatnonzero(at)
-                    found = phrases[at[here] - 1]
-                known, _ = _is_in(np.sort(frequent) if shared is None else frequent, found)
-                own, place = np.unique(found[known], return_inverse=True)
-                kept = np.zeros(len(at), np.int32)
-                kept[here[known]] = place + 1
+                    known, _ = _is_in(frequent, phrases)
+                    own = phrases[known]
+                    kept = np.append(0, np.cumsum(known) * known).astype(np.int32)[at]
                 kept = kept[(kept > 0) | (np.append(0, kept[:-1]) > 0)]
                 yield pd.DataFrame({"chunk": [chunk], "lang": [lang], "at": [kept], "phrases": [own]})
 
@@ -183,14 +187,15 @@ def _mine(docs: DataFrame, max_words: int, min_times: int, text_col: str, lang_c
     held = in_chunk.select("chunk", "phrase").join(levels[0].select("phrase"), "phrase", "left_semi")
     occurrences = _semi_join(occurrences, held, False, _broadcast(levels[0]))
     for size in range(2, max_words + 1):
-        counts = occurrences.mapInPandas(_count_longer, "phrase long, times long")
-        counts = staged(counts.groupBy("phrase").agg(F.sum("times").alias("a")).filter(F.col("a") >= min_times), "counts")
+        counts = occurrences.mapInPandas(_count_longer, "phrase long, times long, source int").groupBy("phrase")
+        counts = staged(counts.agg(F.sum("times").alias("a"), F.min("source").alias("source")).filter(F.col("a") >= min_times), "counts")
         shared = _broadcast(counts)
         if shared is None:
             held = occurrences.mapInPandas(_list_longer, "chunk long, lang string, phrase long, left long, right long")
             held = staged(held.join(counts, "phrase", "left_semi"), "held")
         else:
-            held = occurrences.mapInPandas(_list_parts(shared), "lang string, phrase long, left long, right long")
+            sources = docs.sparkSession.sparkContext.broadcast(counts.select("phrase", "source").toPandas().sort_values("phrase")["source"].to_numpy(np.int64))
+            held = occurrences.mapInPandas(_list_parts(shared, sources), "lang string, phrase long, left long, right long")
         found = held.groupBy("lang", "phrase").agg(F.max("left").alias("left"), F.max("right").alias("right")).join(counts, "phrase")
         left = levels[-1].select("lang", F.col("phrase").alias("left"), "text", "firsts", "n")
         right = levels[-1].select("lang", F.col("phrase").alias("right"), "last_word", "lasts")

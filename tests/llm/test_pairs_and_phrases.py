@@ -5,7 +5,10 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from nestflow.llm import decontamination, parity_join, phrases, spelling_variants
@@ -128,3 +131,14 @@ def test_ids_equal_plain_calls():
     own = encoder(tokenizer_json())
     texts = ["one two, three.", "a <|endoftext|> b", "\0x y", "  é　x, Ωmega. ab,cd ..", "İi ª º ǅ áb ²", "\n", "a\n\nb c\td\ne", "Ünï cødé, 😀. ab", " lead"]
     assert [own.encode(t) for t in texts * 2] == [encode_plain(own._tokenizer, t) for t in texts * 2]
+
+
+def test_parts_of_a_phrase_are_listed_once():
+    """However many tasks meet a phrase, one of them lists its parts."""
+    rows = lambda source: pd.DataFrame({"chunk": [source << 32], "lang": ["en"], "at": [np.array([1, 2, 0, 1, 2])], "phrases": [np.array([11, 12])]})
+    counted = pd.concat(phrases._count_longer(iter([rows(source) for source in range(5)])))
+    counted = counted.groupby("phrase", as_index=False).agg({"times": "sum", "source": "min"})
+    assert counted[["times", "source"]].values.tolist() == [[10, 0]]
+    shared, sources = (SimpleNamespace(value=counted[c].to_numpy()) for c in ("phrase", "source"))
+    listed = [part for source in range(5) for part in phrases._list_parts(shared, sources)(iter([rows(source)]))]
+    assert pd.concat(listed)[["left", "right"]].values.tolist() == [[11, 12]]
