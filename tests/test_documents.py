@@ -16,7 +16,7 @@ from nestflow.operators.nesting import embed_parent
 from nestflow.plans import document_jobs
 from nestflow.plans.documents import PostDocuments
 from nestflow.session import ensure_checkpoint_dir
-from nestflow.sources.tables import SOURCE_SCHEMAS
+from nestflow.sources.tables import SOURCE_SCHEMAS, read_sources
 from plain_builders import account_doc, build_documents, canonical, rows
 
 
@@ -212,3 +212,13 @@ def test_documents_do_not_depend_on_partition_count(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert few == many == _expected(sf001)
+
+
+def test_repeated_documents_get_their_numbers_in_one_join(spark, sf001):
+    """Documents of ids with several of them are numbered by narrow columns; their texts are joined to the numbers once."""
+    documents = document_jobs.numbered_documents(PostDocuments(read_sources(spark, sf001)))
+    plan = documents._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in plan]
+    at = next(i for i, line in enumerate(plan) if "Relation [" in line and "jsn#" in line)
+    above = [i for i in range(at) if depth[i] < min(depth[i + 1 : at + 1])]
+    assert sum("Join" in plan[i] for i in above) == 1
