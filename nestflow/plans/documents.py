@@ -275,6 +275,18 @@ class PostDocuments:
             parents = self.roots(require_links, among=rows.select("parent_id").where(F.col("parent_id").isNotNull()))
         return with_parents(rows, parents).select("tweet_id", "happended_at_ts", "doc", *(only.columns[1:] if only is not None else []))
 
+    def measured_documents(self, measures: dict[str, Column]) -> DataFrame:
+        """The measures of every document, and those of its embedded parent as the struct ``parent``.
+
+        ``measures`` are named expressions over the ROOT_FIELDS of one post.  They are taken
+        before parents are embedded, so only they are written and moved to embed them.
+        """
+        linked = F.col("mentions").isNotNull() & F.col("hashtags").isNotNull()
+        taken = [column.alias(name) for name, column in measures.items()]
+        rows = self._write(self.post_rows().select("tweet_id", "parent_id", linked.alias("_linked"), *taken), "measures")
+        roots = rows.where("parent_id IS NULL AND _linked").select("tweet_id", F.struct(*measures).alias("_measures"))
+        return embed_parent(rows, roots, "parent_id", "tweet_id", "_measures", "parent").select(*measures, "parent")
+
     def document_texts(self, tweets: DataFrame | None = None, require_links: bool = True) -> DataFrame:
         """(tweet_id, jsn) per post document."""
         return self.documents(tweets, require_links).select("tweet_id", to_sparse_json("doc").alias("jsn"))

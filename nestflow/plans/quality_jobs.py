@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from nestflow.operators.keys import key_violation_details, key_violations
 from nestflow.operators.threads import thread_roots as follow_threads
-from nestflow.plans.documents import DOCUMENT_FIELDS, PostDocuments, hashtag_arrays
+from nestflow.plans.documents import DOCUMENT_FIELDS, ROOT_FIELDS, PostDocuments, hashtag_arrays
 from nestflow.sources.tables import (
     QUEUE_SCHEMA,
     SOURCE_SCHEMAS,
@@ -116,20 +116,17 @@ def multiplied_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def document_field_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many documents carry each top-level key, plus empty_author, null_hashtag, empty_document and all."""
-    docs = PostDocuments(read_sources(spark, source_dir)).documents().select("doc.*")
     author_empty = F.col("author").isNotNull() & (F.to_json("author") == F.lit("{}"))
     null_hashtag = F.coalesce(F.exists("hashtags", lambda h: h.isNull()), F.lit(False))
+    held = {f: F.col(f).isNotNull() for f in ROOT_FIELDS} | {"empty_author": author_empty, "null_hashtag": null_hashtag}
+    docs = PostDocuments(read_sources(spark, source_dir)).measured_documents(held)
+    docs = docs.withColumn("parent", F.col("parent").isNotNull()).withColumn("all", F.lit(True))
     doc_empty = F.lit(True)
     for f in DOCUMENT_FIELDS:
-        doc_empty = doc_empty & F.col(f).isNull()
-    counts = [F.count(F.col(f)).alias(f) for f in DOCUMENT_FIELDS] + [
-        F.count(F.when(author_empty, F.lit(1))).alias("empty_author"),
-        F.count(F.when(null_hashtag, F.lit(1))).alias("null_hashtag"),
-        F.count(F.when(doc_empty, F.lit(1))).alias("empty_document"),
-        F.count(F.lit(1)).alias("all"),
-    ]
+        doc_empty = doc_empty & ~F.col(f)
+    docs = docs.withColumn("empty_document", doc_empty)
     names = DOCUMENT_FIELDS + ["empty_author", "null_hashtag", "empty_document", "all"]
-    wide = docs.agg(*counts)
+    wide = docs.agg(*[F.count_if(F.col(n)).alias(n) for n in names])
     stacked = ", ".join(f"'{n}', `{n}`" for n in names)
     return wide.selectExpr(f"stack({len(names)}, {stacked}) as (field, n_docs)").select(
         "field", F.col("n_docs").cast("bigint")

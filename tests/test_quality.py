@@ -9,9 +9,11 @@ from collections import Counter, defaultdict
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from nestflow.operators.threads import thread_roots
 from nestflow.plans import quality_jobs, queue_jobs
+from nestflow.plans.documents import PostDocuments
 from nestflow.sources.tables import SchemaMismatch, read_sources
 from plain_builders import account_doc, build_documents, rows
 
@@ -117,6 +119,16 @@ def test_document_field_counts(spark, odd):
     assert got == {k: expected.get(k, 0) for k in got}
 
 
+def test_measures_are_taken_before_parents_are_embedded(spark, odd, tmp_path):
+    tables = read_sources(spark, odd)
+    docs = PostDocuments(tables).documents().selectExpr("doc.hashtags IS NOT NULL", "doc.parent.hashtags IS NOT NULL", "doc.parent IS NULL")
+    measured = PostDocuments(tables, scratch=str(tmp_path)).measured_documents({"tagged": F.col("hashtags").isNotNull()})
+    measured = measured.selectExpr("tagged", "coalesce(parent.tagged, false)", "parent IS NULL")
+    assert Counter(map(tuple, measured.collect())) == Counter(map(tuple, docs.collect()))
+    assert [p.name for p in tmp_path.iterdir()] == ["measures"]
+    assert spark.read.parquet(f"{tmp_path}/measures").columns == ["tweet_id", "parent_id", "_linked", "tagged"]
+
+
 def test_approx_distinct_hashtags_within_error(spark, sf01):
     exact = defaultdict(set)
     for _, doc in build_documents(sf01):
