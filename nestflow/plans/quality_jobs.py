@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from nestflow.functions.json import to_sparse_json
 from nestflow.operators.keys import key_violation_details, key_violations
 from nestflow.operators.threads import thread_roots as follow_threads
 from nestflow.plans.documents import DOCUMENT_FIELDS, ROOT_FIELDS, PostDocuments, hashtag_arrays
@@ -212,10 +213,17 @@ QUANTILES = [0.5, 0.9, 0.99, 0.999]
 QUANTILE_ACCURACY = 10_000
 
 
+def document_sizes(builder: PostDocuments) -> DataFrame:
+    """(size): UTF-8 bytes of the JSON text of every post document."""
+    docs = builder.measured_documents({"size": F.octet_length(to_sparse_json(F.struct(*ROOT_FIELDS)))})
+    # An embedded parent adds its own text, its key and, behind other members, a comma.
+    member = F.col("parent.size") + len('"parent":') + (F.col("size") > len("{}")).cast("int")
+    return docs.select((F.col("size") + F.coalesce(member, F.lit(0))).alias("size"))
+
+
 def document_size_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate quantiles of the UTF-8 size of the post documents (q = 1.0 is the exact maximum)."""
-    docs = PostDocuments(read_sources(spark, source_dir)).document_texts()
-    sizes = docs.select(F.octet_length("jsn").alias("size"))
+    sizes = document_sizes(PostDocuments(read_sources(spark, source_dir)))
     agg = sizes.agg(
         F.percentile_approx("size", QUANTILES, QUANTILE_ACCURACY).alias("qs"), F.max("size").alias("max_size")
     )

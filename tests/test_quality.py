@@ -151,6 +151,15 @@ def test_document_size_quantiles_within_error(spark, sf01):
         assert abs(value - exact) <= 0.02 * exact, q
 
 
+def test_document_sizes_are_exact_and_move_no_texts(spark, odd, tmp_path):
+    tables = read_sources(spark, odd)
+    texts = PostDocuments(tables).document_texts().collect()
+    sizes = quality_jobs.document_sizes(PostDocuments(tables, scratch=str(tmp_path))).collect()
+    assert Counter(r["size"] for r in sizes) == Counter(len(r["jsn"].encode("utf-8")) for r in texts)
+    assert [p.name for p in tmp_path.iterdir()] == ["measures"]
+    assert spark.read.parquet(f"{tmp_path}/measures").columns == ["tweet_id", "parent_id", "_linked", "size"]
+
+
 def _refuse(constant):
     raise ValueError(f"{constant} is not JSON")
 
