@@ -16,7 +16,6 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,10 +87,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 def ids_crc32(ids: Column) -> Column:
     """CRC-32 of a list of ids as little-endian unsigned 32-bit integers."""
 
-    def crc(lists: pd.Series) -> pd.Series:
-        return pd.Series([zlib.crc32(np.asarray(x, "<u4").tobytes()) for x in lists], dtype="int64")
+    def crc(lists: pa.Array) -> pa.Array:
+        values, ends = lists.values.to_numpy(zero_copy_only=False).astype("<u4"), lists.offsets.to_pylist()
+        return pa.array([zlib.crc32(values[a:b]) for a, b in zip(ends, ends[1:])], pa.int64())
 
-    return F.pandas_udf(crc, "long")(ids)
+    return F.arrow_udf(crc, "long")(ids)
 
 
 def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -55,23 +55,27 @@ class PieceIds(dict[str, bytes]):
     def __init__(self, tokenizer: Tokenizer, lead: str) -> None:
         super().__init__()
         self._tokenizer, self._lead, self._before = tokenizer, lead, {}
+        self._merge, self._mark = tokenizer.model.tokenize, "\u0120" if lead else ""
         self._letters = _byte_letters()
         # Where the tokenizer parts words from punctuation, a word goes straight to its merges.
         parts = [part.encode() for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(" ab,")] if tokenizer.pre_tokenizer else []
         self._words_alone = parts == ["\u0120ab".encode(), b","]
+        self._ends = {c: array("I", [tokenizer.token_to_id(c)]).tobytes() for c in ",."} if self._words_alone else {}
 
     def _word(self, word: str) -> bytes:
-        letters = self._lead and "\u0120"
-        letters += word if word.isascii() else word.encode().decode("latin-1").translate(self._letters)
-        return array("I", [t.id for t in self._tokenizer.model.tokenize(letters)]).tobytes()
+        ids = self.get(word) or self._before.get(word)
+        if ids is None:
+            letters = word if word.isascii() else word.encode().decode("latin-1").translate(self._letters)
+            ids = array("I", [t.id for t in self._merge(self._mark + letters)]).tobytes()
+        return ids
 
     def __missing__(self, piece: str) -> bytes:
         ids = self._before.get(piece)
         if ids is None:
             if self._words_alone and piece.isalpha():
                 ids = self._word(piece)
-            elif self._words_alone and piece[-1:] in (",", ".") and piece[:-1].isalpha():
-                ids = self._word(piece[:-1]) + array("I", [self._tokenizer.token_to_id(piece[-1])]).tobytes()
+            elif piece[-1:] in self._ends and piece[:-1].isalpha():
+                ids = self._word(piece[:-1]) + self._ends[piece[-1]]
             else:
                 ids = encode_plain(self._tokenizer, piece if piece[:1] == "\n" else self._lead + piece)
         if len(piece) <= CACHED_CHARS:
