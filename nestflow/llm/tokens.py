@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from codecs import charmap_decode
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -18,7 +19,7 @@ from pathlib import Path
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHE_PIECES = 150_000
+CACHE_PIECES = 450_000
 CACHED_CHARS = 64
 
 _BREAK = re.compile(r"(?<!\s) (?!\s)")
@@ -38,11 +39,12 @@ def tokenizer_json(path: str | None = None) -> str:
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).read_text(encoding="utf-8")
 
 
-def _byte_letters() -> dict[int, int]:
-    """The letter that stands for each byte in a byte-level vocabulary: printable ones for themselves, others from U+0100."""
+def _byte_letters() -> str:
+    """The letter that stands for each of the 256 bytes in a byte-level vocabulary: printable ones for themselves, others from U+0100."""
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
     others = [b for b in range(256) if b not in printable]
-    return {b: 256 + k for k, b in enumerate(others)}
+    own = {b: 256 + k for k, b in enumerate(others)}
+    return "".join(chr(own.get(b, b)) for b in range(256))
 
 
 class PieceIds(dict[str, bytes]):
@@ -65,7 +67,7 @@ class PieceIds(dict[str, bytes]):
     def _word(self, word: str) -> bytes:
         ids = self.get(word) or self._before.get(word)
         if ids is None:
-            letters = word if word.isascii() else word.encode().decode("latin-1").translate(self._letters)
+            letters = word if word.isascii() else charmap_decode(word.encode(), "strict", self._letters)[0]
             ids = array("I", [t.id for t in self._merge(self._mark + letters)]).tobytes()
         return ids
 
