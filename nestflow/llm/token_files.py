@@ -6,6 +6,9 @@ dictionary are delta-encoded; row groups and pages have set sizes, and Spark's w
 indexes.  So a reader can fetch lengths without touching ids, or the ids of a few documents without
 reading the others.
 
+Texts reach Python in batches of at most BATCH_ROWS, since each row holds a whole text and both sides
+keep a copy of the batch.
+
 Defined cases: a null or empty text has just the end id; a null document id comes first; rows that
 share an id are all written, one after the other.
 """
@@ -14,6 +17,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +31,20 @@ END_ID = 2
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
 BATCH_IDS = 4 << 20
+BATCH_ROWS = 1_000
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Lower the session's Arrow batches to BATCH_ROWS until the block ends."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    rows = int(before)
+    spark.conf.set(setting, min(rows, BATCH_ROWS) if rows > 0 else BATCH_ROWS)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None, end_id: int = END_ID, id_col: str = "doc_id", text_col: str = "text") -> None:
@@ -61,17 +79,16 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
                 yield rows(batch, start, held)
 
     kind = docs.select(id_col).schema[0].dataType.simpleString()
-    (
+    encoded = (
         docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
         .repartitionByRange("id")
         .sortWithinPartitions("id")
         .select("id", F.spark_partition_id().alias("part"), "text")
         .mapInArrow(encode, f"id {kind}, part int, place bigint, n_tokens bigint, ids array<int>")
-        .write.option("parquet.block.size", ROW_GROUP_BYTES)
-        .option("parquet.page.size", PAGE_BYTES)
-        .option("parquet.writer.version", "PARQUET_2_0")
-        .parquet(path)
     )
+    options = {"parquet.block.size": ROW_GROUP_BYTES, "parquet.page.size": PAGE_BYTES, "parquet.writer.version": "PARQUET_2_0"}
+    with small_batches(docs.sparkSession):
+        encoded.write.options(**options).parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
